@@ -204,3 +204,16 @@ def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     rejected = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return accepted, rejected
+
+
+# Reference SQL (DuckDB dialect) for the line status check.
+NDJSON_RECORD_SCAN_SQL = """
+SELECT file_name, line_no,
+  CASE WHEN trim(line, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'blank'
+       WHEN NOT json_valid(line) THEN 'malformed'
+       WHEN json_type(line) = 'OBJECT' THEN 'ok'
+       ELSE 'not_object' END AS status,
+  CASE WHEN trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+       THEN CAST(len(list_distinct(json_keys(line))) AS INTEGER) END AS n_keys
+FROM feed_lines
+"""

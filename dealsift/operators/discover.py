@@ -126,3 +126,92 @@ def discover_candidates(
     kept = pagination_cutoff(by_run_city(calls), max_pages)
     first = first_seen(onsite_hits(flatten_hits(kept), site))
     return cap_candidates(fallback_union(first), cities, multiplier)
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what each discovery
+# step returns, in a formulation independent of the DataFrame code above.
+_TEMPLATE_ROWS = ", ".join(
+    f"({i}, '{t}')" for i, t in enumerate(vocab.CITY_QUERY_TEMPLATES + vocab.FALLBACK_QUERY_TEMPLATES)
+)
+
+SEARCH_QUERY_EXPAND_SQL = f"""
+WITH t(query_idx, template) AS (VALUES {_TEMPLATE_ROWS}),
+     p(page) AS (SELECT unnest(range(1, {vocab.MAX_PAGES} + 1)))
+SELECT c.city_key, CAST(t.query_idx AS INTEGER) AS query_idx, CAST(p.page AS INTEGER) AS page,
+       replace(t.template, '{{city}}', c.city_name) || ' site:{vocab.SITE}' AS query,
+       CAST(1 + (p.page - 1) * {vocab.PAGE_SIZE} AS INTEGER) AS start, c.quota
+FROM cities c, t, p
+"""
+
+_HITS_CTE = """
+hits AS (
+  SELECT call_id, CAST(i AS INTEGER) AS pos, run_id, city_key, query_idx, page, coalesce(items[i].link, '') AS url
+  FROM (SELECT *, generate_subscripts(items, 1) AS i FROM search_results)
+)"""
+
+SEARCH_HITS_FLATTEN_SQL = f"WITH {_HITS_CTE}\nSELECT * FROM hits"
+
+_KEPT_CTE = f"""
+firsts AS (
+  SELECT *, coalesce(status = 200 AND len(items) > 0, false) AS usable
+  FROM search_results
+  QUALIFY row_number() OVER (PARTITION BY run_id, city_key, query_idx, page ORDER BY call_id) = 1
+),
+kept AS (
+  SELECT g.* FROM firsts g
+  WHERE g.usable AND g.page BETWEEN 1 AND {vocab.MAX_PAGES}
+    AND (SELECT count(*) FROM firsts h
+         WHERE h.run_id = g.run_id AND h.city_key = g.city_key AND h.query_idx = g.query_idx
+           AND h.page BETWEEN 1 AND g.page AND h.usable) = g.page
+)"""
+
+SEARCH_PAGINATION_CUTOFF_SQL = f"WITH {_KEPT_CTE}\nSELECT call_id, run_id, city_key, query_idx, page FROM kept"
+
+_ONSITE_CTE = f"""{_KEPT_CTE},
+onsite AS (
+  SELECT call_id, CAST(i AS INTEGER) AS pos, run_id, city_key, query_idx, page, coalesce(items[i].link, '') AS url
+  FROM (SELECT *, generate_subscripts(items, 1) AS i FROM kept)
+  WHERE contains(coalesce(items[i].link, ''), '{vocab.SITE}')
+)"""
+
+ONSITE_HIT_FILTER_SQL = f"WITH {_ONSITE_CTE}\nSELECT * FROM onsite"
+
+_FIRST_CTE = f"""{_ONSITE_CTE},
+first_hit AS (
+  SELECT run_id, city_key, url, query_idx, page, pos FROM onsite
+  QUALIFY row_number() OVER (PARTITION BY run_id, city_key, url ORDER BY query_idx, page, pos) = 1
+)"""
+
+CANDIDATE_FIRST_SEEN_SQL = f"""WITH {_FIRST_CTE}
+SELECT *, row_number() OVER (PARTITION BY run_id, city_key ORDER BY query_idx, page, pos) AS first_rank FROM first_hit"""
+
+_UNION_CTE = f"""{_ONSITE_CTE},
+prim AS (
+  SELECT run_id, city_key, url, query_idx, page, pos FROM onsite WHERE query_idx < {len(vocab.CITY_QUERY_TEMPLATES)}
+  QUALIFY row_number() OVER (PARTITION BY run_id, city_key, url ORDER BY query_idx, page, pos) = 1
+),
+fb AS (
+  SELECT o.run_id, o.city_key, o.url, o.query_idx, o.page, o.pos FROM onsite o
+  WHERE o.query_idx >= {len(vocab.CITY_QUERY_TEMPLATES)}
+    AND NOT EXISTS (SELECT 1 FROM prim p WHERE p.run_id = o.run_id AND p.city_key = o.city_key AND p.url = o.url)
+  QUALIFY row_number() OVER (PARTITION BY o.run_id, o.city_key, o.url ORDER BY o.query_idx, o.page, o.pos) = 1
+),
+unioned AS (
+  SELECT run_id, city_key, url,
+         row_number() OVER (PARTITION BY run_id, city_key ORDER BY part, query_idx, page, pos) AS union_rank,
+         part = 1 AS from_fallback
+  FROM (SELECT *, 0 AS part FROM prim UNION ALL SELECT *, 1 AS part FROM fb)
+)"""
+
+CANDIDATE_FALLBACK_UNION_SQL = f"WITH {_UNION_CTE}\nSELECT * FROM unioned"
+
+_CAP_CTE = f"""{_UNION_CTE},
+capped AS (
+  SELECT u.run_id, u.city_key, u.url, u.union_rank AS candidate_rank, c.quota
+  FROM unioned u JOIN cities c USING (city_key)
+  WHERE u.union_rank <= {vocab.CANDIDATE_MULTIPLIER} * c.quota
+)"""
+
+CANDIDATE_CAP_SQL = f"WITH {_CAP_CTE}\nSELECT * FROM capped"
+
+CITY_CANDIDATES_SQL = f"WITH {_CAP_CTE}\nSELECT run_id, city_key, candidate_rank, url FROM capped"

@@ -218,3 +218,21 @@ def brand_page_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = matching.find_names(texts.select(F.col("url").alias("doc"), F.col("content").alias("text")), names)
     counts = found.groupBy("name").agg(F.countDistinct("doc").alias("n_pages"))
     return names.join(counts, "name", "left").select("name", F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"))
+
+
+def job_progress(deals: DataFrame, enrich_dest: DataFrame, restaurants: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Progress of the incremental jobs: rows in input, done and pending for
+    enrichment (pending = deals above the destination's highest id) and for
+    classification (distinct brand_ids not yet labelled)."""
+    mark = enrich_dest.agg(F.coalesce(F.max("id"), F.lit(0)).alias("mark"))
+    enrich_row = deals.crossJoin(F.broadcast(mark)).agg(
+        F.count_if(F.col("id") > 0).alias("n_input"),
+        F.count_if(F.col("id") > F.col("mark")).alias("n_pending"),
+    ).crossJoin(enrich_dest.agg(F.count(F.lit(1)).alias("n_done"))).select(
+        F.lit("enrich").alias("job"), "n_input", "n_done", "n_pending"
+    )
+    classify_row = restaurants.agg(F.countDistinct("brand_id").alias("n_input")).crossJoin(
+        labelled.agg(F.countDistinct("brand_id").alias("n_done"))
+    ).select(F.lit("classify").alias("job"), "n_input", "n_done",
+             (F.col("n_input") - F.col("n_done")).alias("n_pending"))
+    return enrich_row.unionByName(classify_row)

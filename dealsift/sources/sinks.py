@@ -74,7 +74,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """All micro-batch outputs written by :func:`write_batch` (with ``batch_id``)."""
     found = read_table_or_none(spark, path)
     if found is None:
-        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     return found
 
 
