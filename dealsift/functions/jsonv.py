@@ -16,7 +16,7 @@ JSON_WS = " \t\r\n"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INNERMOST = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
-_SCALAR = r"^[ \t\r\n]*(?:0|\"\"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*$"
+_SCALAR = r"^[ \t\r\n]*(?:V|\"\"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*$"
 # Nesting folded by the single-value check; deeper documents rely on the parser.
 FOLD_DEPTH = 8
 
@@ -30,7 +30,7 @@ def single_json_text(text: Column) -> Column:
     """True when the text is exactly one JSON value (no trailing content)."""
     s = F.regexp_replace(text, _STRING, '""')
     for _ in range(FOLD_DEPTH):
-        s = F.regexp_replace(s, _INNERMOST, "0")
+        s = F.regexp_replace(s, _INNERMOST, "V")
     deep = s.rlike(r"[{}\[\]]")
     return deep | s.rlike(_SCALAR)
 
@@ -66,7 +66,7 @@ def as_string(v: Column) -> Column:
 def string_field(v: Column) -> tuple[Column, Column]:
     """(value, ok): strings pass, null/absent give NULL, others fail."""
     t = vtype(v)
-    ok = t.isNull() | t.isin("string", "null")
+    ok = F.coalesce(t.isNull() | t.isin("string", "null"), F.lit(False))
     return F.when(t == "string", as_string(v)), ok
 
 
@@ -79,7 +79,8 @@ def bool_field(v: Column) -> tuple[Column, Column]:
         .when(text == "true", F.lit(True))
         .when(text == "false", F.lit(False))
     )
-    ok = t.isNull() | (t == "null") | (t == "boolean") | text.isin("true", "false")
+    ok = F.coalesce(t.isNull() | (t == "null") | (t == "boolean") | F.coalesce(text.isin("true", "false"), F.lit(False)),
+                    F.lit(False))
     return value, ok
 
 
@@ -102,4 +103,4 @@ def number_field(v: Column, integral: bool = False) -> tuple[Column, Column]:
     else:
         value = dbl
         ok = t.isNull() | (t == "null") | dbl.isNotNull()
-    return value, ok
+    return value, F.coalesce(ok, F.lit(False))

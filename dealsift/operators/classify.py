@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from dealsift import vocab
 from dealsift.functions import jsonv as J
 from dealsift.functions.text import clean_description, strip_ws
+from dealsift.session import configure
 
 LABELLED_SCHEMA = T.StructType(
     [
@@ -200,6 +201,7 @@ def violations(cuisine: Column, venues: Column, promo: Column, description: Colu
 
 def parsed_replies(replies: DataFrame) -> DataFrame:
     """Successful replies (error NULL) with ``parsed`` and the four fields."""
+    configure(replies.sparkSession)
     ok = replies.where(F.col("error").isNull())
     parsed, fields = parse_reply(F.col("reply"))
     return ok.select("brand_id", "attempt", "replied_at", parsed.alias("parsed"), fields.alias("f")).select(
@@ -217,6 +219,7 @@ def reply_outcomes(restaurants: DataFrame, replies: DataFrame) -> DataFrame:
     """Per distinct restaurant: attempts, the final success (highest attempt,
     then latest reply) parsed, the last error, and the outcome:
     no_reply, all_errors, unparsable or ok."""
+    configure(replies.sparkSession)
     ids = restaurants.select("brand_id").distinct()
     success_order = F.when(F.col("error").isNull(), F.struct("attempt", "replied_at"))
     per = replies.groupBy("brand_id").agg(

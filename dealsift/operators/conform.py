@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealsift.functions import jsonv as J
+from dealsift.session import configure
 
 # Top-level scalar fields of deals_raw, in schema order.
 SCALAR_FIELDS = [
@@ -59,6 +60,7 @@ TIME_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "yyyy-MM-dd HH:mm:ss"]
 def scan_status(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed VARIANT), ``status`` (ok, blank, malformed,
     not_object) and ``n_keys`` (distinct top-level keys of ok lines)."""
+    configure(lines.sparkSession)
     v = J.parse(F.col("line"))
     status = (
         F.when(J.is_blank(F.col("line")), "blank")
