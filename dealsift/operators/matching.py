@@ -36,7 +36,8 @@ def _scanner(names_bc):
                 for name in {v for _, v in auto.iter(text)}:
                     docs.append(doc)
                     found.append(name)
-            yield pd.DataFrame({"doc": docs, "name": found})
+            if docs:
+                yield pd.DataFrame({"doc": pd.Series(docs, dtype=object), "name": pd.Series(found, dtype=object)})
 
     return run
 
