@@ -1,6 +1,9 @@
 """Near-duplicate texts with MinHash locality-sensitive hashing.
 
-Texts are reduced to sets of k-character shingles. Identical texts are grouped
+Texts are reduced to sets of k-character shingles (kept as 64-bit hashes for
+the exact check). Texts and shingles are written once to the session's
+checkpoint folder, so page extraction is not repeated by the later joins and a
+lost executor does not recompute them. Identical texts are grouped
 first, so reposts of one article become a single representative and never
 form a hot bucket. Representatives get a MinHash signature from Spark ML's
 ``MinHashLSH`` (JVM-side); the signature is cut into bands, and two texts
@@ -19,25 +22,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.session import ensure_checkpoint_dir
 
-def shingles(text, k: int):
-    """Distinct k-code-point substrings of the text as 64-bit hashes."""
+
+def shingle_strings(text, k: int):
+    """Distinct k-code-point substrings of the text."""
     n = F.length(text)
-    subs = F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.substring(text, i, k))
-    return F.array_distinct(F.transform(subs, lambda s: F.xxhash64(s)))
+    return F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.substring(text, i, k))
+    )
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, threshold: float = 0.8, bands: int = 10, rows: int = 8,
                     seed: int = 7) -> DataFrame:
     """Pairs (doc_a < doc_b) of ``docs(doc, text)`` with exact shingle
     Jaccard >= threshold, found through MinHash banding."""
-    grouped = docs.withColumn("digest", F.sha2(F.col("text"), 256))
+    ensure_checkpoint_dir(docs.sparkSession)
+    grouped = docs.select("doc", "text", F.sha2(F.col("text"), 256).alias("digest")).checkpoint()
     members = grouped.select("digest", "doc")
     reps = grouped.groupBy("digest").agg(F.min("doc").alias("rep"), F.first("text").alias("text"))
-    reps = reps.withColumn("sh", shingles(F.col("text"), k)).select("digest", "rep", "sh")
-    feats = HashingTF(inputCol="sh_s", outputCol="features", numFeatures=1 << 22, binary=True).transform(
-        reps.withColumn("sh_s", F.transform("sh", lambda h: h.cast("string")))
-    )
+    reps = reps.select("digest", "rep", shingle_strings(F.col("text"), k).alias("subs")).withColumn(
+        "sh", F.transform("subs", lambda s: F.xxhash64(s))
+    ).checkpoint()
+    feats = HashingTF(inputCol="subs", outputCol="features", numFeatures=1 << 22, binary=True).transform(reps)
     model = MinHashLSH(inputCol="features", outputCol="mh", numHashTables=bands * rows, seed=seed).fit(feats)
     signed = model.transform(feats).select(
         "rep", F.transform("mh", lambda v: F.get(vector_to_array(v), 0)).alias("sig")
