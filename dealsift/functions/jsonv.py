@@ -41,17 +41,13 @@ def is_blank(text: Column) -> Column:
 
 def vtype(v: Column) -> Column:
     """Coarse JSON type of a VARIANT: object, array, string, number, boolean,
-    null; NULL when the value is absent (SQL NULL)."""
-    sch = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(sch.startswith("OBJECT"), "object")
-        .when(sch.startswith("ARRAY"), "array")
-        .when(sch == "STRING", "string")
-        .when(sch == "BOOLEAN", "boolean")
-        .when(sch == "VOID", "null")
-        .otherwise("number")
+    null; NULL when the value is absent (SQL NULL). One schema lookup."""
+    prefix = F.substring(F.schema_of_variant(v), 1, 4)
+    kinds = F.create_map(
+        F.lit("OBJE"), F.lit("object"), F.lit("ARRA"), F.lit("array"), F.lit("STRI"), F.lit("string"),
+        F.lit("BOOL"), F.lit("boolean"), F.lit("VOID"), F.lit("null"),
     )
+    return F.when(v.isNotNull(), F.coalesce(F.try_element_at(kinds, prefix), F.lit("number")))
 
 
 def field(v: Column, name: str) -> Column:
