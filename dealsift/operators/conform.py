@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from dealsift.functions import jsonv as J
 from dealsift.session import configure
+from dealsift.sources.tables import spread
 
 # Top-level scalar fields of deals_raw, in schema order.
 SCALAR_FIELDS = [
@@ -61,6 +62,7 @@ def scan_status(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed VARIANT), ``status`` (ok, blank, malformed,
     not_object) and ``n_keys`` (distinct top-level keys of ok lines)."""
     configure(lines.sparkSession)
+    lines = spread(lines)
     v = J.parse(F.col("line"))
     status = (
         F.when(J.is_blank(F.col("line")), "blank")

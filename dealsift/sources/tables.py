@@ -65,3 +65,12 @@ def city_dimension(cities: DataFrame) -> tuple[DataFrame, int]:
     max_quota = int(stats["max_quota"] or 0)
     dim = F.broadcast(dim) if stats["n"] <= BROADCAST_ROW_LIMIT else dim
     return dim, max_quota
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster before CPU-heavy per-row work when it
+    arrives in fewer partitions than there are task slots (a small table in
+    one file or row group). Large inputs already have enough splits and are
+    returned unchanged, so no shuffle is added for them."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
