@@ -2,13 +2,13 @@
 
 Records and keys form a bipartite graph (a record links to each of its keys),
 so a key shared by many records adds one edge per record rather than an edge
-per pair. Components are found by iterative minimum-label propagation: every
-key takes the smallest label of its records, every record the smallest label
-of its keys, until nothing changes. Each round is two aggregations with
-map-side combining, so a hot key (a chain with thousands of branches) is
-reduced before the shuffle. Lineage is cut every round with a reliable
-checkpoint in the session's checkpoint folder, so lost executors recompute
-one round, not the whole loop.
+per pair. Every round, each key takes the smallest label of its records, each
+record the smallest label of its keys, and then each label is replaced by the
+label of the record it names. The last step doubles the distance a label
+travels, so even a long chain of records needs few rounds. Aggregations combine
+on the map side, which reduces a hot key before the shuffle. Lineage is cut
+every round with a reliable checkpoint in the session's checkpoint folder, so
+lost executors recompute one round, not the whole loop.
 """
 
 from __future__ import annotations
@@ -19,24 +19,30 @@ from pyspark.sql import functions as F
 from dealsift.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``edges(node, key)`` -> ``(node, component)`` where component is the
     smallest node id reachable through shared keys. Nodes with only NULL keys
-    should be passed with a NULL key; they form their own component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    should be passed with a NULL key; they form their own component. The loop
+    runs until no label changes."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select("node", "key").distinct().checkpoint()
+    links = edges.where(F.col("key").isNotNull())
+    labels = edges.select("node").distinct().select("node", F.col("node").alias("label"))
+    while True:
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
-        new_labels = labels.join(via_keys, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("klabel"), F.col("label"))).alias("label")
+        hooked = labels.join(via_keys, "node", "left").select(
+            "node", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("klabel"), F.col("label"))).alias("label"),
         ).checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        if hooked.where(F.col("label") != F.col("old")).isEmpty():
+            return hooked.select("node", F.col("label").alias("component"))
+        named = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = hooked.select("node", "label").join(named, "label").select("node", F.col("next").alias("label"))
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` -> ``(node, component)`` for every node in a pair."""
+    return connected_components(
+        pairs.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("key"))
+    )
