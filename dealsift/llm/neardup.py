@@ -161,7 +161,7 @@ def _compare_block(members: pa.Table, strays: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links_of_long_lists(lists: DataFrame, stars: DataFrame, sets) -> DataFrame:
+def _links_of_long_lists(lists: DataFrame, stars: DataFrame, full: DataFrame) -> DataFrame:
     """Links of members that are not similar to the centre of their long list.
 
     Strays of a list meet all its members block by block, so no task holds a
@@ -178,7 +178,6 @@ def _links_of_long_lists(lists: DataFrame, stars: DataFrame, sets) -> DataFrame:
         F.ceil(F.col("length") / LIST_BLOCK).cast("int").alias("blocks"),
         F.ceil(F.col("strays") / LIST_BLOCK).cast("int").alias("stray_blocks"),
     ).checkpoint()
-    full = sets(members.select("id"))
     spot = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     blocks = members.withColumn("i", spot(F.col("blocks"))).withColumn("j", every(F.col("stray_blocks")))
@@ -241,16 +240,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .where(SKETCH * F.size(common) >= OVERLAP * F.size(union)).select("a", "b").checkpoint()
     )
 
-    def sets(ids: DataFrame) -> DataFrame:
-        return source.join(ids.distinct(), "id", "left_semi").mapInArrow(
-            _full_sets, "id long, shingles array<long>").distinct()
-
-    full = sets(hopeful.select(F.explode(F.array("a", "b")).alias("id"))).checkpoint()
+    needed = hopeful.select(F.explode(F.array("a", "b")).alias("id")).unionByName(
+        lists.where(F.col("length") > SHORT_LIST).select("id")).distinct()
+    full = source.join(needed, "id", "left_semi").mapInArrow(
+        _full_sets, "id long, shingles array<long>").distinct().checkpoint()
     side = lambda x: full.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"))
     links = hopeful.join(side("a"), "a").join(side("b"), "b").where(
         similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"))
     ).select("a", "b").checkpoint()
-    links = links.unionByName(_links_of_long_lists(lists, links, sets))
+    links = links.unionByName(_links_of_long_lists(lists, links, full))
 
     component = components_of_pairs(links)
     classes = classes.join(component, classes["rep"] == component["node"], "left").select(

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsift.llm import encode, language, mixing, neardup, toxicity
+from dealsift.llm import encode, language, mixing, nearest, neardup, quality, toxicity, urlfilter, webtext
 from dealsift.sources.tables import read_table
 
 
+# Which parts of which domains a crawl keeps or leaves out whatever else is known.
+URL_RULES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+    "com/fr/": "allow", "com/de/": "block",
+}
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A fixed fold number for each document, by its id; null ids are in fold 0."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)), F.lit(0))
@@ -49,3 +56,27 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with small sources raised and large ones lowered."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and comments."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", webtext.main_text_of(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").cast("long"), nearest.quantised(F.col("embedding")).alias("vector"))
+    return nearest.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and quality verdict of every document."""
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    return urlfilter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
