@@ -1,9 +1,8 @@
 """JSON helpers over Spark's VARIANT type.
 
-``try_parse_json`` accepts a valid JSON value followed by trailing text, so
-:func:`single_json_text` adds a check that the whole line is one JSON value:
-string bodies are blanked, innermost objects and arrays are folded repeatedly
-into a placeholder, and what remains must be a single scalar token.
+``try_parse_json`` accepts a valid JSON value followed by trailing text.
+:func:`single_json_text` therefore parses the text inside an array and inside an
+object: only one whole JSON value is valid in both.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from pyspark.sql import functions as F
 # JSON's own white space: space, tab, CR, LF.
 JSON_WS = " \t\r\n"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INNERMOST = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
-_SCALAR = r"^[ \t\r\n]*(?:V|\"\"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*$"
-# Nesting folded by the single-value check; deeper documents rely on the parser.
-FOLD_DEPTH = 8
+# A number as JSON or plain text writes it, and one without a fraction.
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE = r"^([+-]?[0-9]+)(\.0*)?$"
+# Whole numbers up to here are exact as doubles.
+_EXACT_DOUBLE = float(1 << 53)
 
 
 def parse(text: Column) -> Column:
@@ -28,11 +27,9 @@ def parse(text: Column) -> Column:
 
 def single_json_text(text: Column) -> Column:
     """True when the text is exactly one JSON value (no trailing content)."""
-    s = F.regexp_replace(text, _STRING, '""')
-    for _ in range(FOLD_DEPTH):
-        s = F.regexp_replace(s, _INNERMOST, "V")
-    deep = s.rlike(r"[{}\[\]]")
-    return deep | s.rlike(_SCALAR)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
 
 
 def is_blank(text: Column) -> Column:
@@ -82,21 +79,12 @@ def bool_field(v: Column) -> tuple[Column, Column]:
 
 def number_field(v: Column, integral: bool = False) -> tuple[Column, Column]:
     """(value, ok) for numbers or numeric text; ``integral`` also requires a
-    whole value (3 and 3.0 pass, 3.5 fails) and yields a long."""
+    whole value that fits a long (3 and 3.0 pass, 3.5 and 1e20 fail)."""
     t = vtype(v)
-    dec = (
-        F.when(t == "number", F.try_variant_get(v, "$", "decimal(38,10)"))
-        .when(t == "string", F.trim(as_string(v)).try_cast("decimal(38,10)"))
-    )
-    dbl = F.coalesce(
-        F.when(t == "number", F.try_variant_get(v, "$", "double")),
-        F.when(t == "string", F.trim(as_string(v)).try_cast("double")),
-    )
+    text = F.when(t == "number", F.to_json(v)).when(t == "string", F.trim(as_string(v)))
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     if integral:
-        whole = dec.isNotNull() & (dec == F.floor(dec))
-        value = F.when(whole, dec.cast("long"))
-        ok = t.isNull() | (t == "null") | whole
-    else:
-        value = dbl
-        ok = t.isNull() | (t == "null") | dbl.isNotNull()
-    return value, F.coalesce(ok, F.lit(False))
+        plain = text.rlike(_WHOLE)
+        exact = (value == F.floor(value)) & (F.abs(value) <= _EXACT_DOUBLE)
+        value = F.when(plain, F.regexp_extract(text, _WHOLE, 1).try_cast("bigint")).when(exact, value.try_cast("bigint"))
+    return value, F.coalesce(t.isNull() | (t == "null") | value.isNotNull(), F.lit(False))

@@ -6,6 +6,9 @@ functions), so page extraction runs inside Spark tasks without Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,25 +21,9 @@ TAG_PATTERN = (
 )
 TITLE_PATTERN = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
 
-# Named character references decoded by decode_entities (HTML5 names).
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'",
-    "nbsp": "\u00a0", "copy": "\u00a9", "reg": "\u00ae", "trade": "\u2122",
-    "middot": "\u00b7", "bull": "\u2022", "hellip": "\u2026",
-    "ndash": "\u2013", "mdash": "\u2014", "lsquo": "\u2018", "rsquo": "\u2019",
-    "ldquo": "\u201c", "rdquo": "\u201d", "laquo": "\u00ab", "raquo": "\u00bb",
-    "times": "\u00d7", "divide": "\u00f7", "deg": "\u00b0", "plusmn": "\u00b1",
-    "yen": "\u00a5", "euro": "\u20ac", "pound": "\u00a3", "cent": "\u00a2",
-    "sect": "\u00a7", "para": "\u00b6", "iexcl": "\u00a1", "iquest": "\u00bf",
-    "shy": "\u00ad", "ensp": "\u2002", "emsp": "\u2003", "thinsp": "\u2009",
-    "zwj": "\u200d", "zwnj": "\u200c",
-}
-# Names HTML also accepts without the closing ';' (legacy Latin-1 references).
-SEMICOLON_OPTIONAL = [
-    "amp", "lt", "gt", "quot", "nbsp", "copy", "reg", "middot", "laquo", "raquo",
-    "times", "divide", "deg", "plusmn", "yen", "pound", "cent", "sect", "para",
-    "iexcl", "iquest", "shy",
-]
+# Characters that HTML gives to the numbers 128 to 159, as Windows-1252 has them.
+_C1 = "".join(map(chr, range(128, 160)))
+_C1_AS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 _WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]"
 
@@ -57,45 +44,45 @@ def norm_text(c: Column) -> Column:
     return strip_ws(F.translate(F.coalesce(c, F.lit("")), "臺", "台"))
 
 
-def _entity_map() -> Column:
-    items = []
-    for name, value in NAMED_ENTITIES.items():
-        items += [F.lit(name), F.lit(value)]
-    return F.create_map(*items)
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _code_point_char(num: Column) -> Column:
-    """The character with the given code point (a long), via UTF-32."""
-    return F.decode(F.unhex(F.lpad(F.hex(num), 8, "0")), "UTF-32")
+def _character(number: Column) -> Column:
+    """The character of a numeric reference; U+FFFD where there is none."""
+    valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return F.translate(F.when(valid, char).otherwise("\ufffd"), _C1, _C1_AS)
 
 
 def _decode_piece(p: Column) -> Column:
     """Decode one leading character reference of a piece that starts with '&'."""
-    dec = F.regexp_extract(p, r"^&#([0-9]{1,7});?", 1)
-    hexd = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});?", 1)
-    dec_len = F.length(F.regexp_extract(p, r"^&#[0-9]{1,7};?", 0))
-    hex_len = F.length(F.regexp_extract(p, r"^&#[xX][0-9a-fA-F]{1,6};?", 0))
-    named = F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*);", 1)
-    named_value = F.try_element_at(_entity_map(), named)
-    legacy_pattern = "^&(" + "|".join(sorted(SEMICOLON_OPTIONAL, key=len, reverse=True)) + ")"
-    legacy = F.regexp_extract(p, legacy_pattern, 1)
-    legacy_value = F.try_element_at(_entity_map(), legacy)
+    names = F.create_map(*[F.lit(x) for item in html5.items() for x in item])
+    # Names that HTML also accepts without the closing ';'.
+    legacy = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True))
+    decimal = F.regexp_extract(p, r"^&#([0-9]+);?", 1)
+    hexadecimal = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);?", 1)
+    numeric = F.length(F.regexp_extract(p, r"^&#([0-9]+|[xX][0-9a-fA-F]+);?", 0))
+    whole = F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*;)", 1)
+    start = F.regexp_extract(p, f"^&({legacy})", 1)
 
     def rest(n: Column) -> Column:
         return F.substring(p, n + 1, F.length(p))
 
+    short = F.when(F.length(F.ltrim(F.lit("0"), hexadecimal)) <= 6, F.conv(hexadecimal, 16, 10).try_cast("bigint"))
     return (
-        F.when(dec != "", F.concat(_code_point_char(dec.cast("long")), rest(dec_len)))
-        .when(hexd != "", F.concat(_code_point_char(F.conv(hexd, 16, 10).cast("long")), rest(hex_len)))
-        .when(named_value.isNotNull(), F.concat(named_value, rest(F.length(named) + 2)))
-        .when(legacy_value.isNotNull(), F.concat(legacy_value, rest(F.length(legacy) + 1)))
+        F.when(decimal != "", F.concat(_character(F.coalesce(decimal.try_cast("bigint"), F.lit(0))), rest(numeric)))
+        .when(hexadecimal != "", F.concat(_character(F.coalesce(short, F.lit(0))), rest(numeric)))
+        .when((whole != "") & F.map_contains_key(names, whole), F.concat(F.try_element_at(names, whole), rest(F.length(whole) + 1)))
+        .when(start != "", F.concat(F.try_element_at(names, start), rest(F.length(start) + 1)))
         .otherwise(p)
     )
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references: numeric, and the named ones above;
-    ``&amp`` and the other legacy names also without ';'."""
+    """Decode HTML character references, numeric and named; ``&amp`` and the
+    other legacy names also without ';'. Impossible numbers give U+FFFD."""
     pieces = F.split(c, "(?=&)")
     decoded = F.array_join(F.transform(pieces, lambda p: F.when(F.startswith(p, F.lit("&")), _decode_piece(p)).otherwise(p)), "")
     return F.when(F.instr(c, "&") > 0, decoded).otherwise(c)
@@ -124,9 +111,18 @@ def remove_tags(c: Column) -> Column:
 def clean_description(c: Column, max_chars: int = 100) -> Column:
     """Rule-based description clean-up: strip markup, decode references,
     drop U+FFFD and control characters (tab, CR and LF become spaces first),
-    collapse white space, trim and keep the first ``max_chars`` code points."""
-    text = decode_entities(remove_tags(c))
-    text = F.regexp_replace(text, "[\t\r\n]", " ")
-    text = F.regexp_replace(text, "[\\x{0}-\\x{1f}\\x{7f}-\\x{9f}\\x{fffd}]", "")
-    text = strip_ws(collapse_ws(text))
-    return F.substring(text, 1, max_chars)
+    collapse white space, trim and keep the first ``max_chars`` code points.
+
+    Cleaning a clean text changes nothing: markup that appears by decoding is
+    removed too, and what would still start a tag or a reference loses its first
+    character."""
+    def once(text: Column) -> Column:
+        text = F.regexp_replace(decode_entities(remove_tags(text)), "[\t\r\n]", " ")
+        return F.regexp_replace(text, "[\\x{0}-\\x{1f}\\x{7f}-\\x{9f}\\x{fffd}]", "")
+
+    def settle(text: Column) -> Column:
+        return F.when(decode_entities(text) != text, F.translate(text, "&", "")).otherwise(text)
+
+    text = bind(bind(bind(c, once), once), settle)
+    text = F.regexp_replace(remove_tags(text), "<+(?=[A-Za-z/!?])", "")
+    return strip_ws(F.substring(strip_ws(collapse_ws(text)), 1, max_chars))

@@ -6,17 +6,21 @@ per pair. Every round, each key takes the smallest label of its records, each
 record the smallest label of its keys, and then each label is replaced by the
 label of the record it names. The last step doubles the distance a label
 travels, so even a long chain of records needs few rounds. Aggregations combine
-on the map side, which reduces a hot key before the shuffle. Lineage is cut
-every round with a reliable checkpoint in the session's checkpoint folder, so
-lost executors recompute one round, not the whole loop.
+on the map side, which reduces a hot key before the shuffle. Every round is
+written as a table under the session's checkpoint folder and read again: a lost
+executor repeats one round, not the whole loop, and the planner knows the true
+size of what it joins.
 """
 
 from __future__ import annotations
 
+import uuid
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.session import ensure_checkpoint_dir
+from dealsift.session import checkpoint_root
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,17 +28,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node id reachable through shared keys. Nodes with only NULL keys
     should be passed with a NULL key; they form their own component. The loop
     runs until no label changes."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint()
+    spark = edges.sparkSession
+    folder = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}"
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = stored(edges.select("node", "key").distinct(), "edges")
     links = edges.where(F.col("key").isNotNull())
     labels = edges.select("node").distinct().select("node", F.col("node").alias("label"))
-    while True:
+    for number in count():
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
-        hooked = labels.join(via_keys, "node", "left").select(
+        hooked = stored(labels.join(via_keys, "node", "left").select(
             "node", F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("klabel"), F.col("label"))).alias("label"),
-        ).checkpoint()
+        ), f"round-{number}")
         if hooked.where(F.col("label") != F.col("old")).isEmpty():
             return hooked.select("node", F.col("label").alias("component"))
         named = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))

@@ -53,9 +53,9 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
-# Accepted time formats: ISO-8601 with offset or Z (fraction optional), or a
+# Accepted time formats: ISO-8601 with offset or Z (fraction of up to nine digits optional), or a
 # plain 'YYYY-MM-DD HH:MM:SS' read as UTC.
-TIME_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "yyyy-MM-dd HH:mm:ss"]
+TIME_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX", "yyyy-MM-dd HH:mm:ss"]
 
 
 def scan_status(lines: DataFrame) -> DataFrame:

@@ -47,10 +47,8 @@ def near_duplicate_pages(spark: SparkSession, tables_dir: str, min_chars: int =
 
 def chain_name(name_col) -> F.Column:
     """norm(name) without one trailing branch part: a space then characters
-    ending in 店, or a parenthesised part ending in 店) at the end."""
-    n = norm_text(name_col)
-    n = F.regexp_replace(n, r"[ \x{3000}]+[^ \x{3000}]*店$", "")
-    return F.regexp_replace(n, r"[(（][^()（）]*店[)）]$", "")
+    ending in 店, or a part in brackets that ends in 店."""
+    return F.regexp_replace(norm_text(name_col), r"( +[^ ]*店|\([^()]*店\))$", "")
 
 
 def brand_chain_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

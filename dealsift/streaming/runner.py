@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsift.session import configure
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder in whichever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet data. ``path`` is a folder of Parquet
     files, or a single ``name.parquet`` table file, which is read from its
@@ -27,7 +33,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

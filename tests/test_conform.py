@@ -130,3 +130,35 @@ def test_load_matches_python_loader(spark, sf001, odd, which):
         for f, v in exp.items():
             assert g[f] == v or (isinstance(v, float) and abs(g[f] - v) < 1e-9), (f, g[f], v)
         assert g["rules"] is not None
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1}', True), ('{"a":1} ]', False), ('{"a":1}}', False), ('{"a":1},{"a":2}', False), ("[" * 40 + "]" * 40, True),
+    ("[" * 40 + "]" * 41, False), (' "x" ', True), ('"x" "y"', False), ("1,2", False), ('{"a":"] }"}', True), ("", False),
+])
+def test_only_one_whole_json_value_counts(spark, text, whole):
+    from dealsift.functions.jsonv import single_json_text
+
+    assert spark.createDataFrame([(text,)], "t string").select(single_json_text(F.col("t"))).first()[0] is whole
+
+
+@pytest.mark.parametrize("json, rank, score", [
+    ("3", 3, 3.0), ("3.0", 3, 3.0), ('" 7 "', 7, 7.0), ("1e2", 100, 100.0), ("3.5", None, 3.5), ("3.00000000001", None, 3.00000000001),
+    ("1e20", None, 1e20), ("99999999999999999999", None, 1e20), ('"5f"', None, None), ('"NaN"', None, None), ("true", None, None),
+])
+def test_numbers_never_stop_a_load(spark, json, rank, score):
+    from dealsift.functions.jsonv import number_field
+
+    v = F.try_parse_json("t")
+    whole, ok = number_field(v, integral=True)
+    number, fits = number_field(v)
+    row = spark.createDataFrame([(json,)], "t string").select(whole, ok, number, fits).first()
+    assert tuple(row) == (rank, rank is not None, score, score is not None)
+
+
+def test_fractions_of_a_second(spark):
+    rows = [("f", 1, '{"fetched_at":"2025-03-01T10:00:00.1234567Z"}'), ("f", 2, '{"fetched_at":"2025-03-01T10:00:00.5+08:00"}')]
+    accepted, rejected = conform.load_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert rejected.count() == 0
+    assert [r[0] for r in accepted.orderBy("line_no").select(F.col("fetched_at").cast("string")).collect()] == [
+        "2025-03-01 10:00:00.123456", "2025-03-01 02:00:00.5"]

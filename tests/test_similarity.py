@@ -60,3 +60,18 @@ def test_chain_clusters_laws(spark, sf001):
     for cid, members in by_cluster.items():
         assert cid == min(members)
         assert all(r["cluster_size"] == len(by_cluster[r["cluster_id"]]) for r in rows if r["cluster_id"] == cid)
+
+
+def test_long_chain_is_one_component(spark):
+    from dealsift.operators.clusters import connected_components
+
+    edges = spark.range(150).selectExpr("concat('n', lpad(string((id * 37) % 150), 3, '0')) as node", "explode(array(id, id + 1)) as key")
+    assert connected_components(edges).select("component").distinct().collect() == [("n000",)]
+
+
+def test_one_branch_part_is_removed(spark):
+    from dealsift.plans.insight import chain_name
+
+    names = {"小明(信義店) 台北店": "小明(信義店)", "小明 (信義店)": "小明 ", "小明(信義店)": "小明", "小明（信義店）": "小明（信義店）", "小店": "小店"}
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert {r[0]: r[1] for r in df.select("n", chain_name(F.col("n"))).collect()} == names

@@ -67,3 +67,16 @@ def test_page_state_ignores_copies_and_late_fetches(spark, odd, scratch):
     for r in exp:
         g = got[r["url"]]
         assert (g["n_fetches"], g["n_failed"], g["latest_fetched_at"]) == (r["n"], r["nf"], r["latest"])
+
+
+def test_table_folder_by_uri(spark, sf001, scratch):
+    from dealsift.streaming.runner import file_stream, run_available_now
+
+    folder = f"{scratch}/deals.parquet"
+    spark.read.parquet(f"{sf001}/deals.parquet").repartition(3).write.parquet(folder)
+    counts = []
+    for n, path in enumerate((folder, f"file://{folder}", f"file://{sf001}/deals.parquet")):
+        seen = []
+        run_available_now(file_stream(spark, path), lambda df, _: seen.append(df.count()), f"{scratch}/progress-{n}")
+        counts.append(sum(seen))
+    assert len(set(counts)) == 1 and counts[0] > 0

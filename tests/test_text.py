@@ -93,3 +93,22 @@ def test_clean_description(spark):
     assert len(out) == 100
     assert one(spark, clean_description, out) == out
     assert one(spark, clean_description, None) is None
+
+
+def test_character_references_match_python(spark):
+    texts = ["&eacute; &amp;amp; &ampx &notit; &#233;&#xe9; &#150; &#9999999; &#99999999999999999999; &#xFFFFFFFFFF; &#0; &#xD800;x",
+             "AT&T &unknown; & &; &#; &hearts;", "&NotEqualTilde; &fjlig;"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(decode_entities(F.col("t"))).collect()]
+    assert got == [html.unescape(t) for t in texts]
+
+
+def test_clean_description_keeps_its_laws(spark):
+    # Corrupted texts made up for the test.
+    texts = ["&lt;b&gt;x", "a <b", "&amp;lt;i&amp;gt;y", "&amp;amp;amp;amp;lt;b", "<<b>c", "x " * 80, "<\x01b>z", "a&#1;b", "店 &nbsp; 5 < 6", None, ""]
+    once = clean_description(F.col("t"))
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", once.alias("a")).select("t", "a", clean_description(F.col("a")).alias("b")).collect()
+    for r in rows:
+        assert r["a"] == r["b"] and (r["a"] is None) == (r["t"] is None)
+        assert r["a"] is None or len(r["a"]) <= 100 and not re.search("<[A-Za-z]", r["a"])
+    assert rows[0]["a"] == "x"
