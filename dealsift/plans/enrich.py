@@ -17,6 +17,7 @@ from dealsift.operators import enrich, extract, matching
 from dealsift.session import fresh_dir
 from dealsift.sources import sinks
 from dealsift.sources.tables import Tables, city_dimension
+from dealsift.vocab import WHITESPACE
 
 DEAL_COLUMNS = ["id", "brand", "city_name", "title", "description", "promo_type", "source_url", "loaded_at"]
 ENRICHED_COLUMNS = DEAL_COLUMNS + enrich.PLACE_COLUMNS + ["cleaned_at"]
@@ -236,3 +237,27 @@ def job_progress(deals: DataFrame, enrich_dest: DataFrame, restaurants: DataFram
     ).select(F.lit("classify").alias("job"), "n_input", "n_done",
              (F.col("n_input") - F.col("n_done")).alias("n_pending"))
     return enrich_row.unionByName(classify_row)
+
+
+def fold_city(name: Column) -> Column:
+    """A city name without what spellings differ in: letter case, 臺 or 台, white
+    space, hyphens, apostrophes, full stops and one word for city or county."""
+    plain = F.translate(name, "臺ABCDEFGHIJKLMNOPQRSTUVWXYZ" + WHITESPACE + "-'.", "台abcdefghijklmnopqrstuvwxyz")
+    return F.regexp_replace(plain, "(city|county|市|縣)$", "")
+
+
+def city_alias_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a city in the deals, Chinese or English, with the key of
+    the city it names (NULL if none) and the number of deals that use it."""
+    t = Tables(spark, tables_dir)
+    spellings = t.deals.select("city_name").unionByName(t.english_deals.select("city_name"))
+    spellings = spellings.where(F.col("city_name").isNotNull()).groupBy("city_name").agg(F.count(F.lit(1)).alias("n_deals"))
+    names = t.cities.select("city_key", F.explode(F.array("city_name", "city_key")).alias("folded")).distinct()
+    return spellings.withColumn("folded", fold_city(F.col("city_name"))).join(names, "folded", "left").select(
+        "city_name", "city_key", "n_deals")
+
+
+def attach_city_keys(deals: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``deals`` with the ``city_key`` of their exact ``city_name`` in a table
+    made by :func:`city_alias_table`."""
+    return deals.join(aliases.select("city_name", "city_key"), "city_name", "left").select(*deals.columns, "city_key")

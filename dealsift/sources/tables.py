@@ -13,7 +13,7 @@ from dealsift.session import configure
 # Input tables of the jobs, by name.
 TABLES = (
     "cities", "search_results", "blog_pages", "feed_lines", "deals",
-    "places", "place_replies", "restaurants", "model_replies",
+    "english_deals", "places", "place_replies", "restaurants", "model_replies",
 )
 
 # Largest dimension the jobs broadcast; larger ones fall back to a shuffle join.

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,21 @@ def test_iso_export_round_trip(spark, sf0001):
             if obj[k] is not None:
                 assert obj[k].endswith("+00:00")
                 dt.datetime.fromisoformat(obj[k])
+
+
+def test_city_spellings(spark, odd, scratch):
+    from dealsift.plans import enrich as plans
+
+    table = f"{scratch}/aliases"
+    plans.city_alias_table(spark, odd).write.parquet(table)
+    aliases = spark.read.parquet(table)
+    assert aliases.count() == aliases.select("city_name").distinct().count()
+    cities = {n: r["city_key"] for r in spark.read.parquet(f"{odd}/cities.parquet").collect() for n in (r["city_name"], r["city_key"])}
+    for name in ("deals", "english_deals"):
+        deals = spark.read.parquet(f"{odd}/{name}.parquet")
+        attached = plans.attach_city_keys(deals, aliases)
+        assert attached.count() == deals.count()
+        for r in attached.select("city_name", "city_key").distinct().collect():
+            folded = "".join((r["city_name"] or "").split()).replace("臺", "台").lower()
+            folded = re.sub("[-'.]", "", folded)
+            assert r["city_key"] == cities.get(re.sub("(city|county|市|縣)$", "", folded)), r
