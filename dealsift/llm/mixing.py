@@ -62,8 +62,8 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     """Repeat and shuffle ``documents(doc_id, text, source, ...)``; the columns
     stay as they are.
 
-    A null source is a source of its own. Repeated rows get equal numbers of
-    copies. Documents whose number is 0 are left out, which is how a source with
+    A null source is a source of its own. Rows of one source with the same
+    doc_id, or with none, get equal numbers of copies. Documents whose number is 0 are left out, which is how a source with
     a rate below 1 shrinks. An empty table stays empty."""
     columns = documents.columns
     rates = source_rates(documents.select("source"), weights).select(
@@ -80,7 +80,7 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
         salted = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         joined = documents.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(
             salted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_salt")))
-    at = uniform(F.lit(seed), F.col("doc_id"), F.length("text"))
+    at = uniform(F.lit(seed), F.col("doc_id"))
     copies = F.size(F.filter("_sums", lambda p: p <= at))
     place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_copy"), F.lit("place"))
     return (
