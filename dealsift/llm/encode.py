@@ -24,6 +24,7 @@ SPELLED = -30.0
 # Stands for the id of a character to spell, and for a character in no piece.
 SPELL = -1
 NO_CHARACTER = 0x110000
+# Longer words are segmented in parts of so many characters.
 LONGEST_PART = 256
 
 
