@@ -58,7 +58,8 @@ def _character(number: Column) -> Column:
 
 def _decode_piece(p: Column) -> Column:
     """Decode one leading character reference of a piece that starts with '&'."""
-    names = F.create_map(*[F.lit(x) for item in html5.items() for x in item])
+    # One text literal, which Spark turns into a map once per query.
+    names = F.str_to_map(F.lit("\1".join(f"{name}\2{char}" for name, char in html5.items())), F.lit("\1"), F.lit("\2"))
     # Names that HTML also accepts without the closing ';'.
     legacy = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True))
     decimal = F.regexp_extract(p, r"^&#([0-9]+);?", 1)
@@ -71,12 +72,12 @@ def _decode_piece(p: Column) -> Column:
         return F.substring(p, n + 1, F.length(p))
 
     short = F.when(F.length(F.ltrim(F.lit("0"), hexadecimal)) <= 6, F.conv(hexadecimal, 16, 10).try_cast("bigint"))
-    return (
-        F.when(decimal != "", F.concat(_character(F.coalesce(decimal.try_cast("bigint"), F.lit(0))), rest(numeric)))
-        .when(hexadecimal != "", F.concat(_character(F.coalesce(short, F.lit(0))), rest(numeric)))
-        .when((whole != "") & F.map_contains_key(names, whole), F.concat(F.try_element_at(names, whole), rest(F.length(whole) + 1)))
-        .when(start != "", F.concat(F.try_element_at(names, start), rest(F.length(start) + 1)))
-        .otherwise(p)
+    return F.coalesce(
+        F.when(decimal != "", F.concat(_character(F.coalesce(decimal.try_cast("bigint"), F.lit(0))), rest(numeric))),
+        F.when(hexadecimal != "", F.concat(_character(F.coalesce(short, F.lit(0))), rest(numeric))),
+        F.concat(F.try_element_at(names, whole), rest(F.length(whole) + 1)),
+        F.concat(F.try_element_at(names, start), rest(F.length(start) + 1)),
+        p,
     )
 
 

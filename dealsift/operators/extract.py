@@ -1,125 +1,116 @@
-"""Fetched pages: distinct fetches, the latest usable fetch of a URL, page
-attachment to candidates, title and text extraction, dead links and changes
-between fetches.
+"""Fetched pages: titles and texts, the latest usable fetch of a URL, dead links
+and changes between fetches.
 
 ``blog_pages`` is the widest table (raw HTML) and one hub post can hold a large
-share of its rows. Latest-fetch selection therefore aggregates the narrow
-``(url, fetched_at)`` pairs first (partial aggregation absorbs the hub post)
-and only then joins back for the HTML of one fetch per URL.
+share of its rows. Every job here first reduces a page to the few values it needs
+and only then groups, joins or compares, so HTML stays in the task that read it.
+Rows equal in ``url`` and ``fetched_at`` are copies of one fetch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift.functions.text import html_text, html_title
 
 
-def distinct_fetches(pages: DataFrame) -> DataFrame:
-    """One row per ``(url, fetched_at)``; rows equal on both are copies."""
-    return pages.dropDuplicates(["url", "fetched_at"])
-
-
-def latest_usable_fetch(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """For each URL (optionally only those in ``urls``) its fetch with the
-    greatest ``fetched_at`` among fetches whose HTML is not NULL, whatever
-    the status. Columns: url, fetched_at, status, html."""
-    usable = pages.where(F.col("html").isNotNull())
-    keys = usable.select("url", "fetched_at")
-    if urls is not None:
-        keys = keys.join(urls.select("url").distinct(), "url", "left_semi")
-    latest = keys.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return (
-        usable.select("url", "fetched_at", "status", "html")
-        .join(latest, ["url", "fetched_at"], "left_semi")
-        .dropDuplicates(["url", "fetched_at"])
-    )
-
-
-def with_title(pages: DataFrame, html: str = "html") -> DataFrame:
-    return pages.withColumn("title", html_title(F.col(html)))
-
-
-def with_content(pages: DataFrame, html: str = "html") -> DataFrame:
-    content = html_text(F.col(html))
-    return pages.withColumn("content", content).withColumn(
-        "content_length", F.length("content").cast("int")
-    )
+def usable(pages: DataFrame) -> DataFrame:
+    """Fetches that brought HTML, whatever their status."""
+    return pages.where(F.col("html").isNotNull())
 
 
 def page_titles(pages: DataFrame) -> DataFrame:
     """Title of every distinct fetch (NULL when the HTML is NULL)."""
-    return with_title(distinct_fetches(pages)).select("url", "fetched_at", "title")
+    return pages.select("url", "fetched_at", html_title(F.col("html")).alias("title")).distinct()
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Visible text and its length of every distinct fetch."""
-    return with_content(distinct_fetches(pages)).select("url", "fetched_at", "content", "content_length")
+    texts = pages.select("url", "fetched_at", html_text(F.col("html")).alias("content")).distinct()
+    return texts.withColumn("content_length", F.length("content").cast("int"))
 
 
-def attach_latest_page(candidates: DataFrame, pages: DataFrame, with_html: bool = True) -> DataFrame:
-    """Attach to each candidate its URL's latest usable fetch; candidates with
-    no such fetch are dropped. The page side holds one row per URL."""
-    latest = latest_usable_fetch(pages, candidates)
-    cols = ["url", "fetched_at", "status"] + (["html"] if with_html else [])
-    return candidates.join(latest.select(*cols), "url")
+def latest_fetches(pages: DataFrame, **values: Column) -> DataFrame:
+    """For each URL the time and status of its latest usable fetch, and the given
+    ``values`` computed from that page. Each task keeps one fetch per URL before
+    the shuffle, so a hub post does not weigh on any single task."""
+    fetches = usable(pages).where(F.col("fetched_at").isNotNull()).select(
+        "url", "fetched_at", "status", *[value.alias(name) for name, value in values.items()]
+    )
+    latest = F.max_by(F.struct("fetched_at", "status", *values), F.col("fetched_at"))
+    return fetches.groupBy("url").agg(latest.alias("latest")).select("url", "latest.*")
+
+
+def attach_latest_page(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """Attach to each candidate the HTML of its URL's latest usable fetch;
+    candidates with no such fetch are dropped."""
+    return candidates.join(latest_fetches(pages, html=F.col("html")), "url")
 
 
 def latest_text_by_url(pages: DataFrame, min_chars: int = 0) -> DataFrame:
     """Visible text of each URL's latest usable fetch (url, content)."""
-    latest = with_content(latest_usable_fetch(pages))
-    out = latest.select("url", "content", "content_length")
-    if min_chars:
-        out = out.where(F.col("content_length") >= min_chars)
-    return out
+    latest = latest_fetches(pages, content=html_text(F.col("html")))
+    return latest.where(F.length("content") >= min_chars).select("url", "content")
 
 
 def dead_links(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     """Candidate URLs without a usable page, with the reason:
     never_fetched, fetch_failed (all HTML NULL), error_page (latest fetch not
-    status 200) or empty_page (latest fetch has empty HTML)."""
+    status 200) or empty_page (latest fetch has empty HTML). Also counts the
+    groups, runs and cities that rank the URL."""
     cand = candidates.groupBy("url").agg(
-        F.countDistinct("run_id", "city_key").alias("n_candidates")
+        F.countDistinct("run_id", "city_key").alias("n_candidates"),
+        F.countDistinct("run_id").alias("n_runs"),
+        F.countDistinct("city_key").alias("n_cities"),
     )
-    fetches = pages.join(cand.select("url"), "url", "left_semi")
-    per_url = fetches.groupBy("url").agg(
+    usable_at = F.when(F.col("size").isNotNull(), F.col("fetched_at"))
+    per_url = pages.select("url", "fetched_at", "status", F.length("html").alias("size")).groupBy("url").agg(
         F.max("fetched_at").alias("last_fetched_at"),
-        F.max_by(
-            F.struct(F.col("status"), (F.col("html") == "").alias("empty")),
-            F.when(F.col("html").isNotNull(), F.col("fetched_at")),
-        ).alias("latest"),
-        F.count_if(F.col("html").isNotNull()).alias("n_usable"),
+        F.max_by("status", usable_at).alias("status"),
+        F.max_by("size", usable_at).alias("size"),
+        F.count("size").alias("n_usable"),
     )
     reason = (
-        F.when(F.col("last_fetched_at").isNull() & F.col("n_usable").isNull(), "never_fetched")
+        F.when(F.col("n_usable").isNull(), "never_fetched")
         .when(F.col("n_usable") == 0, "fetch_failed")
-        .when(F.coalesce(F.col("latest.status") != 200, F.lit(True)), "error_page")
-        .when(F.col("latest.empty"), "empty_page")
+        .when(F.coalesce(F.col("status") != 200, F.lit(True)), "error_page")
+        .when(F.col("size") == 0, "empty_page")
     )
     return (
         cand.join(per_url, "url", "left")
-        .select("url", reason.alias("reason"), "n_candidates", "last_fetched_at")
+        .select("url", reason.alias("reason"), "n_candidates", "n_runs", "n_cities", "last_fetched_at")
         .where(F.col("reason").isNotNull())
     )
 
 
 def refetch_changes(pages: DataFrame) -> DataFrame:
-    """Consecutive usable fetches of a URL whose title or visible text differ."""
-    fetches = with_content(with_title(distinct_fetches(pages.where(F.col("html").isNotNull()))))
-    w = Window.partitionBy("url").orderBy("fetched_at")
+    """Consecutive usable fetches of a URL whose title or visible text differ.
+
+    Texts are compared by digest. Fetches are put in order day by day, and the
+    first of a day is compared with the last of the URL's day before, so a hub
+    post's history is spread over as many tasks as it has days."""
+    fetches = usable(pages).select(
+        "url", F.to_date("fetched_at").alias("day"), "fetched_at",
+        html_title(F.col("html")).alias("title"), F.sha2(html_text(F.col("html")), 256).alias("digest"),
+    ).distinct()
+    fetch = F.struct("fetched_at", "title", "digest")
+    by_day = Window.partitionBy("url", "day").orderBy("fetched_at")
+    ordered = fetches.withColumn("before", F.lag(fetch).over(by_day))
+    day_ends = fetches.groupBy("url", "day").agg(F.max(fetch).alias("end"))
+    earlier = day_ends.select(
+        "url", "day", F.lag("end").over(Window.partitionBy("url").orderBy("day")).alias("day_before")
+    )
+    prev = F.coalesce("before", "day_before")
     return (
-        fetches.select(
-            "url", "fetched_at", "title", "content",
-            F.lag("fetched_at").over(w).alias("prev_fetched_at"),
-            F.lag("title").over(w).alias("prev_title"),
-            F.lag("content").over(w).alias("prev_content"),
-        )
-        .where(F.col("prev_fetched_at").isNotNull())
+        ordered.join(earlier, ["url", "day"])
+        .withColumn("prev", prev)
+        .where(F.col("prev").isNotNull())
         .select(
-            "url", "fetched_at", "prev_fetched_at", "prev_title", "title",
-            (F.col("title") != F.col("prev_title")).alias("title_changed"),
-            (F.col("content") != F.col("prev_content")).alias("content_changed"),
+            "url", "fetched_at", F.col("prev.fetched_at").alias("prev_fetched_at"),
+            F.col("prev.title").alias("prev_title"), "title",
+            (F.col("title") != F.col("prev.title")).alias("title_changed"),
+            (F.col("digest") != F.col("prev.digest")).alias("content_changed"),
         )
         .where(F.col("title_changed") | F.col("content_changed"))
     )

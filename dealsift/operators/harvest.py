@@ -2,20 +2,21 @@
 the year token, rank per run and city up to quota, score and assemble the
 article records.
 
-Ranking works on narrow rows (no HTML). Visible text, which is the costly part
-of a page, is extracted only for the articles that survive the quota, once
-per distinct page.
+Pages are read once and reduced to title and text before they meet the
+candidates. Visible text, which is the costly part of a page, is extracted only
+where the title holds the year token; reports that need no text extract none.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift import vocab
 from dealsift.functions import scores as S
+from dealsift.functions.text import html_text, html_title
 from dealsift.operators import discover, extract
 
 GROUP = ["run_id", "city_key"]
@@ -33,10 +34,10 @@ class HarvestParams:
     sub_keywords: tuple[str, ...] = ()
 
 
-def titled_candidates(candidates: DataFrame, pages: DataFrame) -> DataFrame:
-    """Candidates with their latest usable fetch time, status and title."""
-    latest = extract.with_title(extract.latest_usable_fetch(pages, candidates))
-    return candidates.join(latest.select("url", "fetched_at", "status", "title"), "url")
+def titled_candidates(candidates: DataFrame, pages: DataFrame, **values: Column) -> DataFrame:
+    """Candidates with their latest usable fetch time, status and title, and any
+    other ``values`` of that page."""
+    return candidates.join(extract.latest_fetches(pages, title=html_title(F.col("html")), **values), "url")
 
 
 def title_filter(attached: DataFrame, token: str = vocab.TITLE_TOKEN) -> DataFrame:
@@ -53,17 +54,6 @@ def hot_rank(rows: DataFrame, max_quota: int) -> DataFrame:
     return ranked.where((F.col("hot_rank") <= max(max_quota, 1)) & (F.col("hot_rank") <= F.col("quota")))
 
 
-def with_page_content(kept: DataFrame, pages: DataFrame) -> DataFrame:
-    """Attach visible text to kept rows, extracting it once per distinct page."""
-    keys = kept.select("url", "fetched_at").distinct()
-    texts = extract.with_content(
-        pages.where(F.col("html").isNotNull())
-        .join(keys, ["url", "fetched_at"], "left_semi")
-        .dropDuplicates(["url", "fetched_at"])
-    ).select("url", "fetched_at", "content", "content_length")
-    return kept.join(texts, ["url", "fetched_at"])
-
-
 def with_seo(rows: DataFrame, params: HarvestParams, title: str = "title") -> DataFrame:
     """Add url_score, length_score, domain_score, title_score and seo_score."""
     return (
@@ -78,12 +68,21 @@ def with_seo(rows: DataFrame, params: HarvestParams, title: str = "title") -> Da
     )
 
 
+def kept_candidates(calls: DataFrame, cities: DataFrame, pages: DataFrame, max_quota: int,
+                    params: HarvestParams = HarvestParams(), **values: Column) -> DataFrame:
+    """Candidates that become articles, with rank, fetch and title, and any other
+    ``values`` of their page."""
+    cand = discover.discover_candidates(calls, cities, params.site, params.multiplier, params.max_pages)
+    return hot_rank(title_filter(titled_candidates(cand, pages, **values), params.token), max_quota)
+
+
 def harvest_ranked(calls: DataFrame, cities: DataFrame, pages: DataFrame, max_quota: int,
                    params: HarvestParams = HarvestParams()) -> DataFrame:
-    """Kept articles with rank, page and SEO columns (before record assembly)."""
-    cand = discover.discover_candidates(calls, cities, params.site, params.multiplier, params.max_pages)
-    kept = hot_rank(title_filter(titled_candidates(cand, pages), params.token), max_quota)
-    return with_seo(with_page_content(kept, pages), params)
+    """Kept articles with rank, text and SEO columns (before record assembly)."""
+    html = F.col("html")
+    content = F.when(html_title(html).contains(params.token), html_text(html))
+    kept = kept_candidates(calls, cities, pages, max_quota, params, content=content)
+    return with_seo(kept.withColumn("content_length", F.length("content").cast("int")), params)
 
 
 def article_records(ranked: DataFrame, cities: DataFrame, params: HarvestParams = HarvestParams()) -> DataFrame:

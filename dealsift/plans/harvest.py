@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealsift.functions.text import html_text, html_title
 from dealsift.functions.timefmt import iso_text, json_line
 from dealsift.operators import discover, extract, harvest
 from dealsift.operators.harvest import HarvestParams
+from dealsift.operators.ordering import numbered
 from dealsift.sources import sinks
 from dealsift.sources.tables import Tables, city_dimension
 
@@ -103,12 +105,12 @@ def city_hot_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_fetches(pages: DataFrame, params: HarvestParams) -> DataFrame:
-    fetches = extract.distinct_fetches(pages.where(F.col("html").isNotNull()))
-    if params.main_keyword or params.sub_keywords:
-        fetches = extract.with_title(fetches)
-    else:
-        fetches = fetches.withColumn("title", F.lit(None).cast("string"))
-    return harvest.with_seo(extract.with_content(fetches), params)
+    html = F.col("html")
+    title = html_title(html) if params.main_keyword or params.sub_keywords else F.lit(None).cast("string")
+    fetches = extract.usable(pages).select(
+        "url", "fetched_at", title.alias("title"), F.length(html_text(html)).cast("int").alias("content_length")
+    )
+    return harvest.with_seo(fetches.distinct(), params)
 
 
 def page_seo_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +138,12 @@ def _articles(t: Tables, params: HarvestParams = HarvestParams()) -> DataFrame:
     return harvest.article_records(ranked, dim, params)
 
 
+def _kept(t: Tables) -> DataFrame:
+    """Which posts become articles, without reading their texts."""
+    dim, max_quota = city_dimension(t.cities)
+    return harvest.kept_candidates(t.search_results, dim, t.blog_pages, max_quota)
+
+
 ARTICLE_COLUMNS = [
     "run_id", "city_key", "hot_rank", "city_name", "brand", "title", "promo_type", "description",
     "expire_date", "source", "source_url", "fetched_at", "hot_score", "seo_score", "final_score",
@@ -223,7 +231,8 @@ def url_city_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts kept as articles for several cities in one run."""
     t = Tables(spark, tables_dir)
     dim, _ = city_dimension(t.cities)
-    arts = _articles(t).select("run_id", "source_url", "city_key").join(dim.select("city_key", "city_order"), "city_key")
+    arts = _kept(t).select("run_id", F.col("url").alias("source_url"), "city_key")
+    arts = arts.join(dim.select("city_key", "city_order"), "city_key")
     return (
         arts.groupBy("run_id", "source_url")
         .agg(F.count(F.lit(1)).alias("n_cities"), F.array_sort(F.collect_list(F.struct("city_order", "city_key"))).alias("c"))
@@ -241,7 +250,7 @@ def harvest_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = calls.select(*GROUP).distinct().join(run_time, "run_id")
     w = Window.partitionBy("city_key").orderBy("run_time", "run_id")
     pairs = groups.withColumn("prev_run_id", F.lag("run_id").over(w)).select(*GROUP, "prev_run_id")
-    arts = _articles(t).select("run_id", "city_key", "source_url").distinct()
+    arts = _kept(t).select("run_id", "city_key", F.col("url").alias("source_url")).distinct()
     cur = pairs.join(arts, GROUP).select(*GROUP, "source_url", F.lit(True).alias("in_cur"))
     prev = pairs.where(F.col("prev_run_id").isNotNull()).join(
         arts.withColumnRenamed("run_id", "prev_run_id"), ["prev_run_id", "city_key"]
@@ -275,10 +284,7 @@ def city_top_articles(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
 
 def fallback_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and city, kept articles that came only from fallback queries."""
-    t = Tables(spark, tables_dir)
-    dim, max_quota = city_dimension(t.cities)
-    ranked = harvest.harvest_ranked(t.search_results, dim, t.blog_pages, max_quota)
-    return ranked.groupBy(*GROUP).agg(
+    return _kept(Tables(spark, tables_dir)).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n_articles"), F.count_if("from_fallback").alias("n_from_fallback")
     ).withColumn("share", F.col("n_from_fallback") / F.col("n_articles"))
 
@@ -286,7 +292,18 @@ def fallback_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate URLs with no usable page, and why."""
     t = Tables(spark, tables_dir)
-    return extract.dead_links(_candidates(t), t.blog_pages)
+    return extract.dead_links(_candidates(t), t.blog_pages).drop("n_runs", "n_cities")
+
+
+def dead_link_recrawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead candidate URLs in the order to fetch them again: those that most runs,
+    then most cities, still rank come first. A budget of b fetches takes the
+    first b positions."""
+    t = Tables(spark, tables_dir)
+    order = [F.col("n_runs").desc(), F.col("n_cities").desc(), F.col("url")]
+    return numbered(extract.dead_links(_candidates(t), t.blog_pages), order, "position").select(
+        "position", "url", "reason", "n_runs", "n_cities", "last_fetched_at"
+    )
 
 
 def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,11 +104,13 @@ def latest_page_state_job(spark: SparkSession, source: str, dest: str, checkpoin
     Repeated fetches are dropped by streaming deduplication on (url,
     fetched_at); a late older fetch never replaces a newer one because the
     latest is a max over all fetches seen."""
-    fetches = file_stream(spark, source, max_files_per_trigger).select("url", "fetched_at", "status", "html")
+    fetches = file_stream(spark, source, max_files_per_trigger).select(
+        "url", "fetched_at", "status", F.col("html").isNotNull().alias("usable")
+    )
     state = fetches.dropDuplicates(["url", "fetched_at"]).groupBy("url").agg(
-        F.max_by(F.struct("fetched_at", "status"), F.when(F.col("html").isNotNull(), F.col("fetched_at"))).alias("latest"),
+        F.max_by(F.struct("fetched_at", "status"), F.when(F.col("usable"), F.col("fetched_at"))).alias("latest"),
         F.count(F.lit(1)).alias("n_fetches"),
-        F.count_if(F.col("html").isNull()).alias("n_failed"),
+        F.count_if(~F.col("usable")).alias("n_failed"),
     ).select(
         "url", F.col("latest.fetched_at").alias("latest_fetched_at"), F.col("latest.status").alias("latest_status"),
         "n_fetches", "n_failed",
