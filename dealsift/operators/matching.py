@@ -1,68 +1,49 @@
 """Dictionary matching: which names occur as exact substrings of which texts.
 
-A join on ``contains`` would compare every name with every text. Instead the
-names are compiled into an Aho-Corasick automaton that scans each text once,
-inside Arrow-batched ``mapInPandas`` tasks. The dictionary is shipped to the
-executors only after its size is checked; a larger dictionary is split into
-chunks of that size, one scan per chunk, so any number of names is handled.
+A join on ``contains`` would compare every name with every text. Instead each name
+is found by its first 2, 4, 8, ... characters (the longest such start that fits),
+hashed. The texts' substrings of those lengths are hashed the same way, and an
+equal join gives the few names worth looking for in a text, which ``contains``
+then confirms. Names and texts both stay distributed, so either may grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Names per dictionary chunk shipped to executors (a few MB of text).
-MAX_NAMES_PER_CHUNK = 200_000
-
-
-def _scanner(names_bc):
-    """The mapInPandas function for one dictionary chunk. It only uses
-    pandas and pyahocorasick, so executors need nothing else installed."""
-
-    def run(batches):
-        import ahocorasick
-        import pandas as pd
-
-        auto = ahocorasick.Automaton()
-        for n in names_bc.value:
-            auto.add_word(n, n)
-        auto.make_automaton()
-        for pdf in batches:
-            docs, found = [], []
-            for doc, text in zip(pdf["doc"], pdf["text"]):
-                if text is None:
-                    continue
-                for name in {v for _, v in auto.iter(text)}:
-                    docs.append(doc)
-                    found.append(name)
-            if docs:
-                yield pd.DataFrame({"doc": pd.Series(docs, dtype=object), "name": pd.Series(found, dtype=object)})
-
-    return run
-
-
-def find_names(texts: DataFrame, names: DataFrame, max_names: int = MAX_NAMES_PER_CHUNK) -> DataFrame:
-    """``(doc, name)`` for every distinct name (from ``names.name``) that
-    occurs in a document's text (``texts.doc``, ``texts.text``), exact and
-    case-sensitive. ``doc`` must be a string column."""
-    spark = texts.sparkSession
-    dictionary = names.select("name").where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
-    n = dictionary.count()
-    schema = "doc string, name string"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    chunked = dictionary.withColumn("_chunk", (F.xxhash64("name") % max(1, -(-n // max_names))).cast("int"))
-    parts = []
-    n_chunks = max(1, -(-n // max_names))
-    for chunk in range(n_chunks):
-        rows = chunked.where(F.abs(F.col("_chunk")) == chunk).select("name").toLocalIterator()
-        names_list = [r["name"] for r in rows]
-        if not names_list:
-            continue
-        bc = spark.sparkContext.broadcast(names_list)
-        parts.append(texts.select("doc", "text").mapInPandas(_scanner(bc), schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from dealsift.functions.text import bind
+from dealsift.session import ensure_checkpoint_dir
+from dealsift.sources.tables import spread
+
+# Parts over which the texts that share one frequent substring are spread.
+SPREAD = 16
+
+
+def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``(doc, name)`` for every distinct name (from ``names.name``) of at least
+    two characters that occurs in a document's text (``texts.doc``,
+    ``texts.text``), exact and case-sensitive. ``doc`` is unique; texts that are
+    NULL match nothing."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    texts = spread(texts.select("doc", "text").where(F.col("text").isNotNull()).checkpoint())
+    width = F.pow(F.lit(2), F.floor(F.log2(F.length("name")))).cast("int")
+    starts = names.where(F.length("name") >= 2).select("name").distinct().withColumn("width", width)
+    # Powers of two up to the longest name: a handful of numbers.
+    widths = sorted(row["width"] for row in starts.select("width").distinct().collect())
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    starts = starts.select("name", F.xxhash64(F.slice(F.split("name", ""), 1, F.col("width"))).alias("start"), parts.alias("part"))
+
+    def substrings(chars: Column, size: int) -> Column:
+        last = F.size(chars) - size + 1
+        places = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.xxhash64(F.slice(chars, at, size)))
+
+    none = F.array().cast("array<bigint>")
+    hashes = bind(F.split("text", ""), lambda chars: F.array_distinct(F.concat(none, *[substrings(chars, size) for size in widths])))
+    found = (
+        texts.select("doc", F.pmod(F.xxhash64("doc"), F.lit(SPREAD)).cast("int").alias("part"), F.explode(hashes).alias("start"))
+        .join(starts, ["start", "part"])
+        .select("doc", "name")
+    )
+    return found.join(texts, "doc").where(F.col("text").contains(F.col("name"))).select("doc", "name")

@@ -33,6 +33,14 @@ def test_near_duplicates_against_all_pairs(spark):
         assert exact[p] >= 0.7 and abs(exact[p] - j) <= 0.05
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 3)
+    members = spark.createDataFrame([("g", f"u{i:02}") for i in range(20)] + [("h", "x"), ("h", "y"), ("i", "z")], "g string, item string")
+    got = sorted(tuple(r) for r in similarity.pairs_within(members, "g", "item").collect())
+    items = [f"u{i:02}" for i in range(20)]
+    assert got == [("g", a, b) for a, b in itertools.combinations(items, 2)] + [("h", "x", "y")]
+
+
 def test_connected_components_against_union_find(spark):
     edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3"), ("e", None), ("f", "k4"), ("g", "k4"), ("c", "k5"), ("h", "k5")]
     df = spark.createDataFrame(edges, "node string, key string")
@@ -41,11 +49,11 @@ def test_connected_components_against_union_find(spark):
 
 
 def test_dictionary_scan_against_substring_search(spark):
-    texts = [("p1", "阿明火鍋好吃，阿明火鍋"), ("p2", "小華咖啡與阿明"), ("p3", None), ("p4", "")]
-    names = ["阿明火鍋", "阿明", "小華咖啡", "不存在", "火鍋"]
+    texts = [("p1", "阿明火鍋好吃，阿明火鍋"), ("p2", "小華咖啡與阿明"), ("p3", None), ("p4", ""), ("p5", "火"), ("p6", "a😀bcd😀")]
+    names = ["阿明火鍋", "明火鍋好吃", "😀b", "bcd😀", "cd😀x", "阿明", "小華咖啡", "不存在", "火鍋"]
     got = sorted(tuple(r) for r in matching.find_names(
         spark.createDataFrame(texts, "doc string, text string"),
-        spark.createDataFrame([(n,) for n in names], "name string"), max_names=2).collect())
+        spark.createDataFrame([(n,) for n in names], "name string")).collect())
     exp = sorted((d, n) for d, t in texts if t for n in names if n in t)
     assert got == exp
 
