@@ -13,7 +13,7 @@ from dealsift.functions.timefmt import iso_text, json_line
 from dealsift.operators import discover, extract, harvest
 from dealsift.operators.harvest import HarvestParams
 from dealsift.operators.ordering import numbered
-from dealsift.sources import sinks
+from dealsift.sources.ndjson import write_ndjson_files
 from dealsift.sources.tables import Tables, city_dimension
 
 GROUP = ["run_id", "city_key"]
@@ -196,13 +196,14 @@ def ndjson_article_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_harvest_job(spark: SparkSession, tables_dir: str, out_dir: str,
                     params: HarvestParams = HarvestParams()) -> DataFrame:
-    """Run the harvest and write one NDJSON file per run under ``out_dir``
-    (``file_name=harvest_....ndjson/``), lines in city order then rank. A
-    rerun of a run rewrites its file. Returns the per-city stage counts."""
+    """Run the harvest and write one file ``harvest_YYYYMMDD_HHMMSS.ndjson`` per
+    run under ``out_dir``, lines in city order then rank. Runs that began in the
+    same second share a file. A rerun replaces its file. Returns the per-city
+    stage counts."""
     t = Tables(spark, tables_dir)
     dim, _ = city_dimension(t.cities)
     lines = article_lines(_articles(t, params), t.search_results, dim)
-    sinks.write_text_files(lines, out_dir, "file_name", ["city_order", "hot_rank"])
+    write_ndjson_files(lines, out_dir, ["run_id", "city_order", "hot_rank"])
     return harvest.stage_counts(t.search_results, dim, t.blog_pages, params)
 
 

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from dealsift import vocab
 from dealsift.functions import scores as S
 from dealsift.operators import conform
+from dealsift.plans.harvest import run_harvest_job
+from dealsift.session import ensure_checkpoint_dir, fresh_dir
 from dealsift.sources import sinks
+from dealsift.sources.ndjson import read_ndjson_lines
 from dealsift.sources.tables import Tables
+from dealsift.sources.versions import add_version, finished
 
 
 class FeedRejected(Exception):
@@ -70,40 +74,65 @@ UPSERT_COLUMNS = [
 ]
 
 
-def upsert_records(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge loaded records into a deals_raw table keyed by (city_key,
-    source_url), keeping per key the newest fetch (NULL oldest; ties: greater
-    file_name, then line_no). The table keeps each key's distinct record ids
-    in ``versions``, so merging the same batch again changes nothing and any
-    split of the feed into batches gives the same table."""
-    recs = batch.where(F.col("city_key").isNotNull() & F.col("source_url").isNotNull()).select(
-        *UPSERT_COLUMNS, F.array(F.struct("file_name", "line_no")).alias("versions")
-    )
-    if existing is not None:
-        recs = existing.select(*UPSERT_COLUMNS, "versions").unionByName(recs)
-    order = F.struct(
-        F.col("fetched_at").isNotNull(), F.col("fetched_at"), F.col("file_name"), F.col("line_no")
-    )
+def merge_records(batch: DataFrame, path: str) -> None:
+    """Merge loaded records into the table at ``path``, keyed by (city_key,
+    source_url). The newest fetch of a key wins (NULL oldest; ties: greater
+    file_name, then line_no). Records without a full key are left out.
+
+    The ids of merged records (file and line) are kept in a narrow table beside
+    it. Known records are skipped, so merging a batch again changes nothing, and
+    batches may come in any split and order."""
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    ids = [*UPSERT_KEYS, "file_name", "line_no"]
+    fresh = batch.where(F.col("city_key").isNotNull() & F.col("source_url").isNotNull()).select(*UPSERT_COLUMNS)
+    known = finished(spark, path, "current")
+    if known:
+        fresh = fresh.join(spark.read.parquet(*[f"{v}/records" for v in known]), ids, "left_anti").select(*UPSERT_COLUMNS)
+    fresh = fresh.dropDuplicates(ids).checkpoint()
+    if fresh.isEmpty() and known:
+        return
+    rows = fresh.withColumn("n_versions", F.lit(1).cast("long"))
+    if known:
+        rows = rows.unionByName(spark.read.parquet(f"{known[-1]}/current"))
+    order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "file_name", "line_no")
     rest = [c for c in UPSERT_COLUMNS if c not in UPSERT_KEYS]
-    return (
-        recs.groupBy(*UPSERT_KEYS)
-        .agg(
-            F.max_by(F.struct(*rest), order).alias("r"),
-            F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"),
-        )
-        .select(*UPSERT_KEYS, "r.*", "versions")
-    )
+    current = rows.groupBy(*UPSERT_KEYS).agg(
+        F.max_by(F.struct(*rest), order).alias("newest"), F.sum("n_versions").alias("n_versions")
+    ).select(*UPSERT_KEYS, "newest.*", "n_versions")
+    add_version(path, len(known) + 1, {"records": fresh.select(*ids), "current": current})
 
 
-def upsert_view(table: DataFrame) -> DataFrame:
-    """The upsert table with ``n_versions`` instead of the version list."""
-    return table.select(*UPSERT_COLUMNS, F.size("versions").cast("long").alias("n_versions"))
+def merged_records(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`merge_records` keeps at ``path``."""
+    return spark.read.parquet(f"{finished(spark, path, 'current')[-1]}/current")
 
 
 def deals_raw_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """deals_raw merged by city and source URL, newest fetch per key."""
+    """The feed merged into a stored table by city and source URL."""
     accepted, _ = conform.load_lines(Tables(spark, tables_dir).feed_lines)
-    return upsert_view(upsert_records(None, accepted))
+    table = fresh_dir(spark, "deals_raw")
+    merge_records(accepted, table)
+    return merged_records(spark, table)
+
+
+def load_harvest_files(spark: SparkSession, files: str, table: str, rejects: str) -> None:
+    """Load the NDJSON files under ``files`` and merge their records into
+    ``table``; lines that do not load are appended to ``rejects`` with a reason."""
+    ensure_checkpoint_dir(spark)
+    accepted, rejected = conform.load_lines(read_ndjson_lines(spark, files).checkpoint())
+    sinks.write_table(rejected, rejects, "append", conform.REJECT_SCHEMA)
+    merge_records(accepted, table)
+
+
+def harvest_to_deals_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole way of a deal: harvest every run, write its file, load the files
+    and merge them into the stored table. ``n_versions`` counts the runs that kept
+    a post for a city."""
+    work = fresh_dir(spark, "harvest")
+    run_harvest_job(spark, tables_dir, f"{work}/files")
+    load_harvest_files(spark, f"{work}/files", f"{work}/deals_raw", f"{work}/rejects")
+    return merged_records(spark, f"{work}/deals_raw").drop("line_no")
 
 
 def _close(a, b):

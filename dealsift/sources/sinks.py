@@ -1,5 +1,5 @@
-"""Writers: schema-conformed table appends, per-run NDJSON files, and an
-idempotent per-batch layout for streaming jobs.
+"""Writers: schema-conformed table appends and an idempotent per-batch layout for
+streaming jobs.
 
 Appends never deduplicate. A write error raises and fails the job. Streaming
 micro-batches are written to ``batch_id=N`` folders with overwrite, so a batch
@@ -45,26 +45,6 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_text_files(lines: DataFrame, path: str, file_col: str, order_cols: list[str], line_col: str = "line") -> None:
-    """Write UTF-8 text files, one folder ``file_col=<value>`` per file value,
-    lines ordered by ``order_cols``. Rewriting a file value replaces it
-    (dynamic partition overwrite) and leaves the other files alone."""
-    spark = lines.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            lines.repartition(file_col)
-            .sortWithinPartitions(file_col, *order_cols)
-            .select(line_col, file_col)
-            .write.mode("overwrite")
-            .partitionBy(file_col)
-            .text(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Idempotent micro-batch write: replaying a batch overwrites its folder."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
