@@ -44,13 +44,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``limit`` rows;
-    otherwise return it unchanged so the planner shuffles instead."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def city_dimension(cities: DataFrame) -> tuple[DataFrame, int]:
     """The city dimension (key, name, quota, order) ready to join, and the
     largest quota, which bounds every per-city top-N.
