@@ -3,23 +3,27 @@
 Every block of text on a page has a tag path, the chain of elements around it.
 Over all blocks with the same path, the text outside links and the punctuation
 per block are summed up and multiplied: article paragraphs score high, menus and
-single lines low. Scores are smoothed over related paths, so a heading inside an
-article shares the score of the paragraphs beside it, and paths below a share of
-the page's best score are dropped. Elements that say what they are (navigation,
-forms, adverts, comments, ...) are dropped in any case.
+single lines low. The scores show which element holds the main text, and every
+block in it is kept. Outside it, scores are smoothed over related paths, and only
+headlines and paths with a share of the page's best score are kept. Elements that
+say what they are (navigation, forms, adverts, comments, ...) are dropped in any
+case.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Paths below this share of the page's best score are not content.
+# Outside the main text's element, paths below this share of the page's best
+# score are not content.
 LEAST_SHARE = 0.1
 # Weight of a related path for every step between the two in the page's tree.
 STEP_WEIGHT = 0.5
@@ -45,6 +49,9 @@ BLOCKS = frozenset(
 # Elements whose start ends an open element of the same kind.
 ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that pages mark their main text with.
+MARKED = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements, and words in a class, id or role, that never hold the main text.
 NOT_CONTENT = frozenset("nav footer aside form menu dialog search button head".split())
 NOT_CONTENT_WORDS = frozenset(
@@ -65,20 +72,47 @@ def _open(tag: str, attributes: str, above: tuple[str, ...]) -> tuple[str, bool]
     return f"{tag}.{names}" if names else tag, noise or bool(_HIDDEN.search(attributes)) or _open(tag, "", above)[1]
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The page's blocks of text in order: tag path, text, characters in links.
-    Blocks inside elements that are never content are left out."""
-    stack: list[tuple[str, str, bool]] = []  # tag, step in the path, never content
+@dataclass(frozen=True, eq=False, slots=True)
+class Element:
+    """An open element: its tag, its step in tag paths, and whether it is never
+    content."""
+
+    tag: str
+    step: str
+    dropped: bool
+
+
+@dataclass(frozen=True, eq=False, slots=True)
+class Block:
+    """A block of text, the elements around it and their tag path, and how many
+    of its characters are in links."""
+
+    chain: tuple[Element, ...]
+    path: tuple[str, ...]
+    text: str
+    linked: int
+
+    @property
+    def is_heading(self) -> bool:
+        return any(e.tag in HEADINGS for e in self.chain[-1:])
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """The page's blocks of text in order. Blocks inside elements that are never
+    content are left out."""
+    stack: list[Element] = []
     parts: list[str] = []
     linked = in_link = at = 0
 
     def finish():
         nonlocal linked
         text = " ".join("".join(parts).split())
-        found = (tuple(x[1] for x in stack), text, linked)
+        found = []
+        if text and not any(e.dropped for e in stack):
+            found.append(Block(tuple(stack), tuple(e.step for e in stack), text, min(linked, len(text))))
         parts.clear()
         linked = 0
-        return [found] if text and not any(x[2] for x in stack) else []
+        return found
 
     def add(raw: str) -> None:
         nonlocal linked
@@ -101,46 +135,79 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag in BLOCKS or tag == "button":
             yield from finish()
             if ends:
-                if any(x[0] == tag for x in stack):
-                    while stack.pop()[0] != tag:
+                if any(e.tag == tag for e in stack):
+                    while stack.pop().tag != tag:
                         pass
             elif tag not in VOID:
-                if stack and (stack[-1][0] == "p" or stack[-1][0] in ENDED_BY_NEXT.get(tag, ())):
+                if stack and (stack[-1].tag == "p" or stack[-1].tag in ENDED_BY_NEXT.get(tag, ())):
                     stack.pop()
-                stack.append((tag, *_open(tag, token[4], tuple(x[1] for x in stack))))
+                stack.append(Element(tag, *_open(tag, token[4], tuple(e.step for e in stack))))
     add(page[at:])
     yield from finish()
 
 
-def path_scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
-    """The smoothed score of every tag path."""
+def path_ratios(found: list[Block]) -> dict[tuple[str, ...], float]:
+    """Text outside links times punctuation per block of every tag path."""
     sums: dict[tuple[str, ...], list[int]] = {}
-    for path, text, linked in found:
-        row = sums.setdefault(path, [0, 0, 0])
-        row[0] += max(len(text) - linked, 0)
-        row[1] += len(_PUNCTUATION.findall(text))
+    for block in found:
+        row = sums.setdefault(block.path, [0, 0, 0])
+        row[0] += max(len(block.text) - block.linked, 0)
+        row[1] += len(_PUNCTUATION.findall(block.text))
         row[2] += 1
-    raw = {path: chars / n * (1 + marks / n) for path, (chars, marks, n) in sums.items()}
-    # Each element passes on the best score below it, less for every step.
+    return {path: chars / n * (1 + marks / n) for path, (chars, marks, n) in sums.items()}
+
+
+def smoothed(ratios: dict[tuple[str, ...], float]) -> dict[tuple[str, ...], float]:
+    """The best ratio among related paths, less for every step between them."""
+    # Each element passes on the best ratio below it.
     best: dict[tuple[str, ...], float] = {}
-    for path, score in raw.items():
+    for path, score in ratios.items():
         for depth in range(len(path), -1, -1):
             best[path[:depth]] = max(best.get(path[:depth], 0.0), score)
             score *= STEP_WEIGHT
     return {
-        path: max(best[path[:depth]] * STEP_WEIGHT ** (len(path) - depth) for depth in range(len(path), -1, -1)) if raw[path] else 0.0
-        for path in raw
+        path: max(best[path[:depth]] * STEP_WEIGHT ** (len(path) - depth) for depth in range(len(path), -1, -1))
+        for path in ratios
     }
 
 
+def content_roots(found: list[Block], ratios: dict[tuple[str, ...], float], scored: list[bool]) -> set[Element]:
+    """The elements that hold the main text: those marked as article or main
+    around the ``scored`` blocks, or else the smallest element with most of the
+    page's text by ratio, widened while that adds more text than links. Empty if
+    this is the whole page."""
+    weight: Counter[Element] = Counter()
+    plain: Counter[Element] = Counter()
+    for block in found:
+        # A linked heading is text, not part of a menu.
+        text = len(block.text) if block.is_heading else len(block.text) - 2 * block.linked
+        for element in block.chain:
+            weight[element] += ratios[block.path]
+            plain[element] += text
+    half = sum(ratios[block.path] for block in found) / 2
+    marked = {next((e for e in block.chain if e.tag in MARKED), None) for block, ok in zip(found, scored) if ok} - {None}
+    if sum(weight[e] for e in marked) > half:
+        return marked
+    around = max(([e for e in block.chain if weight[e] > half] for block in found), key=len)
+    while len(around) > 1 and plain[around[-2]] >= plain[around[-1]]:
+        around.pop()
+    return set(around[-1:])
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, one block a line; empty if there is none."""
     found = list(blocks(page)) if page else []
     if not found:
         return ""
-    scores = path_scores(found)
+    ratios = path_ratios(found)
+    scores = smoothed(ratios)
     least = LEAST_SHARE * max(scores.values())
-    return "\n".join(text for path, text, _ in found if scores[path] > 0 and scores[path] >= least)
+    scored = [ratios[block.path] > 0 and scores[block.path] >= least for block in found]
+    roots = content_roots(found, ratios, scored)
+    return "\n".join(
+        block.text for block, ok in zip(found, scored)
+        if ok or ratios[block.path] > 0 and (not roots or block.chain[-1:] and block.chain[-1].tag == "h1" or not roots.isdisjoint(block.chain))
+    )
 
 
 def main_text_of(page: Column) -> Column:
