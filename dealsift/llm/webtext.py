@@ -7,7 +7,7 @@ single lines low. The scores show which element holds the main text, and every
 block in it is kept. Outside it, scores are smoothed over related paths, and only
 headlines and paths with a share of the page's best score are kept. Elements that
 say what they are (navigation, forms, adverts, comments, ...) are dropped in any
-case.
+case, but a name counts only if the main text is not inside.
 """
 
 from __future__ import annotations
@@ -52,34 +52,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that pages mark their main text with.
 MARKED = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-# Elements, and words in a class, id or role, that never hold the main text.
+# Elements that never hold the main text, and words in a class, id or role of
+# elements that hold none unless most of the page is inside them.
 NOT_CONTENT = frozenset("nav footer aside form menu dialog search button head".split())
 NOT_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-
-
-def _open(tag: str, attributes: str, above: tuple[str, ...]) -> tuple[str, bool]:
-    """An element's step in the tag path, and whether it is never content."""
-    if not attributes.strip():
-        return tag, tag in NOT_CONTENT or tag == "header" and not {"article", "main"} & {x.split(".")[0] for x in above}
-    names = " ".join(value.strip("\"'") for _, value in _ATTRIBUTE.findall(attributes))
-    words = {w.lower() for w in _WORD.findall(names)}
-    # The page's own frame may be named for what it holds ("has-sidebar").
-    noise = tag not in ("html", "body", "article", "main") and bool(words & NOT_CONTENT_WORDS)
-    return f"{tag}.{names}" if names else tag, noise or bool(_HIDDEN.search(attributes)) or _open(tag, "", above)[1]
+# Those that name what readers wrote, which can be longer than the main text.
+REPLY_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# Share of a page's text in an element that is a frame of the page for sure.
+NEARLY_ALL = 0.9
 
 
 @dataclass(frozen=True, eq=False, slots=True)
 class Element:
-    """An open element: its tag, its step in tag paths, and whether it is never
-    content."""
+    """An open element: its tag, its step in tag paths, whether it is never
+    content, the words in its names that speak against it, and whether these are
+    only in the id of a section, which may repeat a heading."""
 
     tag: str
     step: str
     dropped: bool
+    named: frozenset[str] = frozenset()
+    by_id: bool = False
 
 
 @dataclass(frozen=True, eq=False, slots=True)
@@ -97,9 +94,33 @@ class Block:
         return any(e.tag in HEADINGS for e in self.chain[-1:])
 
 
-def blocks(page: str) -> Iterator[Block]:
+def _words(names: list[str]) -> frozenset[str]:
+    return frozenset(w.lower() for name in names for w in _WORD.findall(name))
+
+
+def _open(tag: str, attributes: str, stack: list[Element]) -> Element:
+    dropped = tag in NOT_CONTENT or tag == "header" and not any(e.tag in MARKED for e in stack)
+    if not attributes.strip():
+        return Element(tag, tag, dropped)
+    found = [(kind.lower(), value.strip("\"'")) for kind, value in _ATTRIBUTE.findall(attributes)]
+    names = " ".join(value for _, value in found)
+    step = f"{tag}.{names}" if names else tag
+    dropped = dropped or bool(_HIDDEN.search(attributes))
+    if tag in ("html", "body", "article", "main"):
+        return Element(tag, step, dropped)
+    named = _words([value for kind, value in found if kind != "id"]) & NOT_CONTENT_WORDS
+    own = _words([value for kind, value in found if kind == "id"])
+    # Ids of headings and sections are often made from the heading's text.
+    from_text = (tag in HEADINGS or tag == "section") and not own <= REPLY_WORDS
+    if tag in HEADINGS and from_text:
+        own = frozenset()
+    return Element(tag, step, dropped, named | own & NOT_CONTENT_WORDS, from_text and not named)
+
+
+def blocks(page: str, marked: list[tuple[Element, ...]] | None = None) -> Iterator[Block]:
     """The page's blocks of text in order. Blocks inside elements that are never
-    content are left out."""
+    content are left out. Adds to ``marked`` each article and main element, with
+    those around it."""
     stack: list[Element] = []
     parts: list[str] = []
     linked = in_link = at = 0
@@ -141,7 +162,9 @@ def blocks(page: str) -> Iterator[Block]:
             elif tag not in VOID:
                 if stack and (stack[-1].tag == "p" or stack[-1].tag in ENDED_BY_NEXT.get(tag, ())):
                     stack.pop()
-                stack.append(Element(tag, *_open(tag, token[4], tuple(e.step for e in stack))))
+                stack.append(_open(tag, token[4], stack))
+                if marked is not None and tag in MARKED and not any(e.dropped for e in stack):
+                    marked.append(tuple(stack))
     add(page[at:])
     yield from finish()
 
@@ -171,6 +194,53 @@ def smoothed(ratios: dict[tuple[str, ...], float]) -> dict[tuple[str, ...], floa
     }
 
 
+def without_named(found: list[Block], marked: list[tuple[Element, ...]]) -> list[Block]:
+    """The blocks outside elements whose names speak against them. An element
+    around the main text is only named for something else that it holds."""
+    named = {e for block in found for e in block.chain if e.named}
+    if not named:
+        return found
+    ratios = path_ratios(found)
+    has_article = any(chain[-1].tag == "article" for chain in marked)
+    has_own = any(not any(e.named & REPLY_WORDS for e in chain) for chain in marked)
+
+    def weights(of: list[Block]) -> tuple[float, Counter[Element], Counter[Element]]:
+        """Of all blocks, of those in each element, and of those in elements in it."""
+        total, inside, nested = 0.0, Counter(), Counter()
+        for block in of:
+            ratio = ratios[block.path]
+            total += ratio
+            for element in block.chain:
+                if element.named or element.tag in MARKED:
+                    inside[element] += ratio
+                    if element is not block.chain[-1]:
+                        nested[element] += ratio
+        return total, inside, nested
+
+    total, inside, nested = weights(found)
+    above = {e: block.chain[:depth] for block in found for depth, e in enumerate(block.chain) if e.named}
+    noise = {
+        e for e in named if e.named & REPLY_WORDS
+        and (inside[e] <= NEARLY_ALL * total or has_own and not any(x.tag in MARKED for x in above[e]))
+    }
+    if noise:
+        found = [block for block in found if noise.isdisjoint(block.chain)]
+        total, inside, nested = weights(found)
+
+    # The article or main element with the main text, and those around it.
+    home = max(
+        (chain for chain in marked if noise.isdisjoint(chain)
+         and all(inside[chain[-1]] >= total - inside[e] for e in chain if e.named)),
+        key=lambda chain: (chain[-1].tag == "main", not any(e.named for e in chain), inside[chain[-1]]), default=())
+    for element in named - noise:
+        around = above[element]
+        if element in home or element.by_id and any(e.tag == "article" or e.tag == "main" and not has_article for e in around):
+            continue
+        if nested[element] <= NEARLY_ALL * total if home and home[-1] not in around else inside[element] <= total / 2:
+            noise.add(element)
+    return [block for block in found if noise.isdisjoint(block.chain)]
+
+
 def content_roots(found: list[Block], ratios: dict[tuple[str, ...], float], scored: list[bool]) -> set[Element]:
     """The elements that hold the main text: those marked as article or main
     around the ``scored`` blocks, or else the smallest element with most of the
@@ -196,7 +266,8 @@ def content_roots(found: list[Block], ratios: dict[tuple[str, ...], float], scor
 
 def main_text(page: str | None) -> str:
     """The page's main text, one block a line; empty if there is none."""
-    found = list(blocks(page)) if page else []
+    marked: list[tuple[Element, ...]] = []
+    found = without_named(list(blocks(page, marked)), marked) if page else []
     if not found:
         return ""
     ratios = path_ratios(found)

@@ -22,3 +22,26 @@ def test_every_block_of_the_article_is_kept():
 def test_every_article_of_a_page_is_kept():
     post = f"<article><header><div><h2>Post</h2></div></header><div><div>{PARAGRAPHS}</div></div></article>"
     assert lines(f"<body>{MENU}{post * 3}</body>") == ["Post"] * 3
+
+
+def test_frames_named_for_something_else_are_kept():
+    for inside in (PARAGRAPHS, f"<article>{PARAGRAPHS}</article>", f"<p>{LONG}</p>"):
+        for names in ("class='layout has-sidebar'", "id='page-with-comments'", "class='promo'"):
+            page = f"<body><div {names}><div class='sidebar'>Weather: mild.</div>{inside}</div></body>"
+            assert main_text(page).split("\n") == [LONG] * inside.count("<p>"), page
+
+
+def test_ids_made_from_headings_are_kept():
+    for tag in ("article", "main"):
+        page = (f"<{tag}>{PARAGRAPHS}<section id='related-work'><h2>Related work</h2><p>Others cook too.</p></section>"
+                f"<h2 id='notice-period'>Notice period</h2><p>A week.</p></{tag}>")
+        assert lines(page) == ["Related work", "Others cook too.", "Notice period", "A week."]
+
+
+def test_named_elements_beside_the_text_are_dropped():
+    replies = f"<article><p>{LONG} So true!</p></article>" * 30
+    page = (f"<body><div class='ad'><p>Buy. Now. Cheap.</p></div><article><h1>Title</h1>{PARAGRAPHS}<div class='share'>Tell friends.</div>"
+            f"</article><section id='comments'>{replies}</section><div class='related'><article><p>More. Here.</p></article></div></body>")
+    assert lines(page) == ["Title"]
+    assert lines(page.replace("<article><h1>", "<div><h1>").replace("friends.</div></article>", "friends.</div></div>")) == ["Title"]
+    assert main_text("<body><div class='ad'>Buy now, buy here, buy all.</div><article></article></body>") == ""
