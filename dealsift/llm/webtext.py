@@ -4,7 +4,7 @@ Every block of text on a page has a tag path, the chain of elements around it.
 Over all blocks with the same path, the text outside links and the punctuation
 per block are summed up and multiplied: article paragraphs score high, menus and
 single lines low. The scores show which element holds the main text, and every
-block in it is kept. Outside it, scores are smoothed over related paths, and only
+block in it is kept, links included. Outside it, scores are smoothed over related paths, and only
 headlines and paths with a share of the page's best score are kept. Elements that
 say what they are (navigation, forms, adverts, comments, ...) are dropped in any
 case, but a name counts only if the main text is not inside.
@@ -245,7 +245,7 @@ def content_roots(found: list[Block], ratios: dict[tuple[str, ...], float], scor
     """The elements that hold the main text: those marked as article or main
     around the ``scored`` blocks, or else the smallest element with most of the
     page's text by ratio, widened while that adds more text than links. Empty if
-    this is the whole page."""
+    this is the whole page, menus included."""
     weight: Counter[Element] = Counter()
     plain: Counter[Element] = Counter()
     for block in found:
@@ -259,9 +259,27 @@ def content_roots(found: list[Block], ratios: dict[tuple[str, ...], float], scor
     if sum(weight[e] for e in marked) > half:
         return marked
     around = max(([e for e in block.chain if weight[e] > half] for block in found), key=len)
+    if not around:
+        return set()
     while len(around) > 1 and plain[around[-2]] >= plain[around[-1]]:
         around.pop()
-    return set(around[-1:])
+    return set() if all(around[-1] in block.chain for block in found) else {around[-1]}
+
+
+def without_outer_links(found: list[Block], ratios: dict[tuple[str, ...], float]) -> list[bool]:
+    """Which blocks to keep where nothing sets the text apart from the page's
+    menus: all but blocks of links before and after the text. Links that follow
+    a heading belong to it."""
+    least = LEAST_SHARE * max(ratios.values())
+    text = [i for i, block in enumerate(found) if block.is_heading or ratios[block.path] > least]
+    if not text:
+        return [ratios[block.path] > 0 for block in found]
+    last = text[-1]
+    while found[last].is_heading and last + 1 < len(found) and not ratios[found[last + 1].path]:
+        last += 1
+        while last + 1 < len(found) and found[last + 1].path == found[last].path:
+            last += 1
+    return [ratios[block.path] > 0 or text[0] <= i <= last for i, block in enumerate(found)]
 
 
 def main_text(page: str | None) -> str:
@@ -275,10 +293,14 @@ def main_text(page: str | None) -> str:
     least = LEAST_SHARE * max(scores.values())
     scored = [ratios[block.path] > 0 and scores[block.path] >= least for block in found]
     roots = content_roots(found, ratios, scored)
-    return "\n".join(
-        block.text for block, ok in zip(found, scored)
-        if ok or ratios[block.path] > 0 and (not roots or block.chain[-1:] and block.chain[-1].tag == "h1" or not roots.isdisjoint(block.chain))
-    )
+    if roots:
+        kept = [
+            ok or not roots.isdisjoint(block.chain) or ratios[block.path] > 0 and block.chain[-1:] and block.chain[-1].tag == "h1"
+            for block, ok in zip(found, scored)
+        ]
+    else:
+        kept = without_outer_links(found, ratios)
+    return "\n".join(block.text for block, ok in zip(found, kept) if ok)
 
 
 def main_text_of(page: Column) -> Column:

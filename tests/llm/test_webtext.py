@@ -45,3 +45,15 @@ def test_named_elements_beside_the_text_are_dropped():
     assert lines(page) == ["Title"]
     assert lines(page.replace("<article><h1>", "<div><h1>").replace("friends.</div></article>", "friends.</div></div>")) == ["Title"]
     assert main_text("<body><div class='ad'>Buy now, buy here, buy all.</div><article></article></body>") == ""
+
+
+def test_links_inside_the_text_are_kept():
+    inside = f"<h2><a href='/x'>Linked heading</a></h2>{PARAGRAPHS}<h3>Sources</h3><ul><li><a href='/1'>First</a></li><li><a href='/2'>Second</a></li></ul>"
+    want = ["Linked heading", "Sources", "First", "Second"]
+    for start, end in (("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div>", "</div>"), ("", "")):
+        assert lines(f"<body>{MENU}{start}{inside}{end}{MENU}</body>") == want, start
+
+
+def test_pages_of_links_have_no_text():
+    assert main_text(f"<body>{MENU * 3}</body>") == main_text(MENU) == main_text("<a href='/'>Home</a>") == ""
+    assert main_text("Just text") == "Just text"
