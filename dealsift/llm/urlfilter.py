@@ -26,9 +26,18 @@ HASHES = 5
 # Largest cascade that is sent to the tasks; a longer list must be split.
 MOST_BYTES = 256 << 20
 
-# Words in host names of sites that corpora leave out: gambling, drug shops,
-# adult pages and ad trackers.
-UNWANTED_WORDS = ("casino", "bets", "pills", "viagra", "porn", "xxx", "ads", "track", "tracker")
+# Words in host names of sites that corpora leave out, by kind of site. Only
+# whole words count, so names that happen to contain one are not affected.
+UNWANTED_WORDS = {
+    "adult": "adult adults erotic erotica erotico erotik erotique escorts fetish hentai milf nsfw nude nudes porn porno "
+             "pornos sex sexcam sexcams sexe sexo sexy xxx",
+    "gambling": "apuestas baccarat bet bets betting blackjack bookie bookies casino casinos gamble gambling jackpot "
+                "jackpots poker roulette slots sportsbook sportwetten",
+    "drugs": "cialis kamagra levitra phentermine pill pills sildenafil steroids tadalafil tramadol viagra xanax",
+    "adverts": "adclick adnetwork ads adserv adserver adservers adtech advert adverts advertising clicktrack popads popunder "
+               "track tracker trackers",
+    "spam": "clickbait linkfarm scam scams spam spammer spammers spamming spammy",
+}
 
 
 def host_of(url: Column) -> Column:
@@ -136,9 +145,9 @@ def is_listed(key: Column, cascade: Cascade) -> Column:
     return listed(F.xxhash64(key))
 
 
-def unwanted_host(host: Column, words: tuple[str, ...] = UNWANTED_WORDS) -> Column:
+def unwanted_host(host: Column, words: dict[str, str] = UNWANTED_WORDS) -> Column:
     """Whether a part of the host name, between dots and hyphens, is unwanted."""
-    return F.arrays_overlap(F.split(host, r"[.\-]"), F.array(*map(F.lit, words)))
+    return F.arrays_overlap(F.split(host, r"[.\-]"), F.array(*[F.lit(w) for kind in words.values() for w in kind.split()]))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], listed_hosts: DataFrame | None = None) -> DataFrame:

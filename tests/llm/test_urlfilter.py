@@ -52,3 +52,11 @@ def test_given_list(spark):
     listed = spark.createDataFrame([("b.net",), ("elsewhere.net",), ("b.net",)], "host string")
     got = sorted((r["page_id"], r["verdict"]) for r in urlfilter.judge_urls(pages, {}, listed).collect())
     assert got == [(1, "allow"), (2, "block"), (2, "block")]
+
+
+def test_every_kind_of_unwanted_host_is_listed(spark):
+    unwanted = ["blog.adult-x.net", "www.spam-farm.com", "free-bets.com", "m.casino-win.com", "cheap-pills.com", "ads-track.com", "live.sex"]
+    wanted = ["essex.org", "blog.alphabet.com", "pillow-shop.com", "heads.net", "", "tracks.fm"]
+    pages = spark.createDataFrame([(i, f"http://{h}/en/") for i, h in enumerate(unwanted + wanted)], "page_id long, url string")
+    got = {r["host"]: r["verdict"] for r in urlfilter.judge_urls(pages, {}).collect()}
+    assert got == dict.fromkeys(unwanted, "block") | dict.fromkeys(wanted, "allow")
