@@ -10,10 +10,11 @@ outside the vocabulary are spelled in bytes, so decoding returns the exact text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.llm.pieces import SPACE, Vocabulary, default_model, equal_lengths, prefix_hashes, read_model, vocabulary
@@ -102,12 +103,32 @@ def encode_texts(model: bytes, texts: Iterator[str | None]) -> Iterator[pa.ListA
         yield pa.ListArray.from_arrays(pa.array(ends[block.starts], pa.int32()), pa.array(ids, pa.int32()))
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(model: bytes) -> list[bytes]:
+    """What each id stands for."""
+    vocab = vocabulary(model)
+    out = [piece.replace(SPACE, " ").encode() for piece in vocab.pieces]
+    for byte, i in enumerate(vocab.byte_ids.tolist()):
+        if i >= 0:
+            out[i] = bytes([byte])
+    return out
+
+
 def decode_ids(model: bytes, ids: list[int]) -> str:
     """The text that the ids stand for."""
-    vocab = vocabulary(model)
-    spelled = {int(i): bytes([b]) for b, i in enumerate(vocab.byte_ids)}
-    data = b"".join(spelled.get(i) or vocab.pieces[i].replace(SPACE, " ").encode() for i in ids)
-    return data.decode("utf-8", "replace")[1:]
+    return b"".join(map(piece_bytes(model).__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+def decoded(tokens: Column, model_path: str | None = None) -> Column:
+    """The text of each list of ids; no or null tokens give an empty text."""
+    model = read_model(model_path or default_model())
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([decode_ids(model, x.as_py() or []) for x in batch], pa.string())
+
+    return decode(tokens)
 
 
 def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -134,11 +155,4 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """``encoded(doc_id, tokens, ...)`` -> ``doc_id`` and ``text``. No or null
     tokens give an empty text."""
-    model = read_model(model_path or default_model())
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [decode_ids(model, x or []) for x in batch["tokens"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
-
-    return encoded.select(F.col("doc_id").cast("long"), "tokens").mapInArrow(decode, "doc_id long, text string")
+    return encoded.select(F.col("doc_id").cast("long"), decoded(F.col("tokens"), model_path).alias("text"))

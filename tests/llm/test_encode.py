@@ -5,8 +5,9 @@ import random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from dealsift.llm import encode
+from dealsift.llm import encode, queries
 from dealsift.llm.pieces import SPACE, default_model, read_model, vocabulary
 
 MODEL = read_model(default_model())
@@ -53,3 +54,10 @@ def test_documents_round_trip(spark):
     back = [tuple(r) for r in encode.decode_documents(encoded).collect()]
     assert sorted(back, key=str) == sorted(((i, t or "") for i, t, _ in rows), key=str)
     assert encode.encode_documents(df.limit(0)).collect() == []
+
+
+def test_encoded_documents_decode_to_their_texts(spark, sf):
+    text = F.coalesce("text", F.lit(""))
+    want = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", F.length(text), F.md5(text))
+    got = queries.encoded_documents(spark, sf).select("doc_id", "decoded_chars", "decoded_md5")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
