@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.llm.pieces import SPACE, Vocabulary, default_model, equal_lengths, prefix_hashes, read_model, vocabulary
+from dealsift.llm.pieces import (
+    SPACE, Vocabulary, code_points, default_model, equal_lengths, prefix_hashes, read_model, substring_hashes, vocabulary,
+)
 from dealsift.llm.wordstream import word_blocks
 
 # Log probability of a character that must be spelled in bytes.
@@ -25,8 +27,9 @@ SPELLED = -30.0
 # Stands for the id of a character to spell, and for a character in no piece.
 SPELL = -1
 NO_CHARACTER = 0x110000
-# Longer words are segmented in parts of so many characters.
-LONGEST_PART = 256
+# Words of more characters are segmented one by one, in windows.
+LONG_WORD = 256
+WINDOW = 1 << 16
 
 
 def best_pieces(vocab: Vocabulary, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,37 +55,82 @@ def best_pieces(vocab: Vocabulary, codes: np.ndarray) -> tuple[np.ndarray, np.nd
     return steps, ids
 
 
+def best_pieces_of_long(vocab: Vocabulary, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For one long word, the ends and ids of the pieces of its best segmentation,
+    last to first; the same as by ``best_pieces``. Only one window of the word is
+    searched at a time, with the scores before it carried on."""
+    steps = np.ones(len(codes) + 1, np.int16)
+    ids = np.full(len(codes) + 1, SPELL, np.int32)
+    scores = [0.0]  # of the prefixes that end from ``first`` on
+    first = 0
+    for low in range(0, len(codes), WINDOW):
+        high = min(low + WINDOW, len(codes))
+        scores, first = scores[max(0, low - vocab.longest) - first:], max(0, low - vocab.longest)
+        ends, sizes, pieces = [], [], []
+        for size, hashes in enumerate(substring_hashes(codes[first:high], vocab.longest), 1):
+            starts, found = vocab.lookup(hashes)
+            ends.append(starts + size + first)
+            sizes.append(np.full(len(starts), size))
+            pieces.append(found)
+        ends, sizes, pieces = map(np.concatenate, (ends, sizes, pieces))
+        order = np.lexsort((sizes, ends))
+        order = order[np.searchsorted(ends[order], low, "right"):]
+        at = np.searchsorted(ends[order], np.arange(low + 1, high + 2)).tolist()
+        sizes, pieces = sizes[order], pieces[order]
+        size_of, gain = sizes.tolist(), vocab.logprob[pieces].tolist()
+        for end, start, stop in zip(range(low + 1, high + 1), at, at[1:]):
+            best, chosen = scores[-1] + SPELLED, -1
+            for k in range(start, stop):
+                total = scores[-size_of[k]] + gain[k]
+                if total > best:
+                    best, chosen = total, k
+            scores.append(best)
+            if chosen >= 0:
+                steps[end], ids[end] = size_of[chosen], pieces[chosen]
+    ends, end = [], len(codes)
+    while end:
+        ends.append(end)
+        end -= int(steps[end])
+    return np.array(ends), ids[ends]
+
+
 def encode_words(vocab: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words one after another, and where each word starts. A word
-    stands for itself with a space before it. Words of over ``LONGEST_PART``
-    characters are segmented in parts of that length."""
-    parts, owner, offset = [], [], []
-    for i, word in enumerate(words):
-        for start in range(0, len(word) + 1, LONGEST_PART):
-            parts.append((SPACE + word)[start:start + LONGEST_PART])
-            owner.append(i)
-            offset.append(start)
-    owner, offset = np.array(owner, np.int64), np.array(offset, np.int64)
+    stands for itself with a space before it."""
+    marked = [SPACE + word for word in words]
     owners, places, found = [], [], []
-    for rows, codes in equal_lengths(parts):
-        # A space marker that is part of the text is no space: it is spelled.
+
+    def keep(rows: np.ndarray, ends: np.ndarray, last: np.ndarray) -> None:
+        """Add the pieces of these words that end there."""
+        plain = last != SPELL
+        owners.append(rows[plain])
+        places.append(ends[plain] * 4)
+        found.append(last[plain])
+        for row, end in zip(rows[~plain].tolist(), ends[~plain].tolist()):
+            data = marked[row][end - 1].encode()
+            owners.append(np.full(len(data), row))
+            places.append(end * 4 - len(data) + 1 + np.arange(len(data)))
+            found.append(vocab.byte_ids[list(data)])
+
+    def spelled_markers(codes: np.ndarray) -> np.ndarray:
+        """A space marker that is part of the text is no space: it is spelled."""
         own = codes == ord(SPACE)
-        own[0, offset[rows] == 0] = False
-        steps, ids = best_pieces(vocab, np.where(own, np.uint32(NO_CHARACTER), codes))
+        own[0] = False
+        return np.where(own, np.uint32(NO_CHARACTER), codes)
+
+    for row in [i for i, word in enumerate(marked) if len(word) > LONG_WORD]:
+        codes = spelled_markers(code_points([marked[row]], len(marked[row]))[:, 0])
+        ends, last = best_pieces_of_long(vocab, codes)
+        keep(np.full(len(ends), row), ends, last)
+    short = np.array([i for i, word in enumerate(marked) if len(word) <= LONG_WORD], np.int64)
+    for rows, codes in equal_lengths([marked[i] for i in short]):
+        rows = short[rows]
+        steps, ids = best_pieces(vocab, spelled_markers(codes))
         at = np.full(len(rows), len(codes))
         active = np.arange(len(rows))
         while len(active):
             end = at[active]
-            last = ids[end, active]
-            plain = last != SPELL
-            owners.append(owner[rows[active[plain]]])
-            places.append((offset[rows[active[plain]]] + end[plain]) * 4)
-            found.append(last[plain])
-            for row, place in zip(rows[active[~plain]].tolist(), end[~plain].tolist()):
-                data = parts[row][place - 1].encode()
-                owners.append(np.full(len(data), owner[row]))
-                places.append((offset[row] + place) * 4 - len(data) + 1 + np.arange(len(data)))
-                found.append(vocab.byte_ids[list(data)])
+            keep(rows[active], end, ids[end, active])
             at[active] -= steps[end, active]
             active = active[at[active] > 0]
     if not owners:

@@ -80,13 +80,26 @@ class Vocabulary:
     def find(self, prefixes: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The words (column numbers) whose characters ``start:end`` are a piece,
         and the ids of those pieces."""
-        hashes = prefixes[end] - prefixes[start] * self.powers[end - start]
+        return self.lookup(prefixes[end] - prefixes[start] * self.powers[end - start])
+
+    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are those of pieces, and the ids of these."""
         rows = np.flatnonzero(self.filter[self._spot(hashes)])
         at = np.minimum(np.searchsorted(self.keys, hashes[rows]), len(self.keys) - 1)
         hit = self.keys[at] == hashes[rows]
         return rows[hit], self.key_ids[at[hit]]
 
 
+def substring_hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of all substrings of one text, by length from 1 to ``longest``."""
+    values = codes.astype(np.uint64) + np.uint64(1)
+    hashes = values
+    for size in range(1, min(longest, len(codes)) + 1):
+        if size > 1:
+            hashes = hashes[:-1] * _BASE + values[size - 1:]
+        yield hashes
+
+
 @lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> Vocabulary:
     """One vocabulary per worker process and model."""

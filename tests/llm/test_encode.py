@@ -61,3 +61,13 @@ def test_encoded_documents_decode_to_their_texts(spark, sf):
     want = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", F.length(text), F.md5(text))
     got = queries.encoded_documents(spark, sf).select("doc_id", "decoded_chars", "decoded_md5")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_long_words_have_the_best_segmentation(monkeypatch):
+    monkeypatch.setattr(encode, "WINDOW", 100)
+    vocab = vocabulary(MODEL)
+    rng = random.Random(5)
+    words = ["".join(rng.choice("thereand") for _ in range(n)) for n in (255, 256, 257, 700, 1500)]
+    for word, tokens in zip(words, ids(words)):
+        assert "".join(vocab.pieces[i] for i in tokens) == SPACE + word
+        assert np.isclose(sum(vocab.logprob[i] for i in tokens), best_score(vocab, SPACE + word), rtol=1e-9)
