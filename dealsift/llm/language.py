@@ -32,7 +32,7 @@ ITERATIONS = 2
 PRIOR_COUNT = 0.1
 # Probability of a letter that is in no piece, the same for every language.
 OTHER_LETTER = 1e-9
-# Words of more letters are scored in parts of this length.
+# Words of more letters are learned and scored in parts of this length.
 LONGEST_PART = 48
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -52,6 +52,12 @@ def letters(word: str) -> str:
     return (word if word.isalpha() else _NOT_LETTERS.sub("", word)).lower()
 
 
+def marked_parts(word: str) -> list[str]:
+    """The word with a space before it, in parts of ``LONGEST_PART``."""
+    word = SPACE + word
+    return [word[s:s + LONGEST_PART] for s in range(0, len(word), LONGEST_PART)]
+
+
 def _forward(vocab: Vocabulary, codes: np.ndarray, probability: np.ndarray):
     """Summed probability of every prefix [end, word, language], and the pieces
     found: (start, end, words, ids)."""
@@ -77,8 +83,7 @@ def word_log_likelihoods(vocab: Vocabulary, words: list[str], probability: np.nd
     parts, owner = [], []
     for i, word in enumerate(map(letters, words)):
         if word:
-            word = SPACE + word
-            parts += [word[s:s + LONGEST_PART] for s in range(0, len(word), LONGEST_PART)]
+            parts += marked_parts(word)
             owner += [i] * (len(parts) - len(owner))
     out = np.zeros((len(words), probability.shape[1]))
     owner = np.array(owner, np.int64)
@@ -124,8 +129,8 @@ def learn_languages(labelled: DataFrame, model_path: str | None = None,
             counts: defaultdict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 counts[lang].update(text.split())
-            rows = [(lang, letters(w), n) for lang, c in counts.items() for w, n in c.items()]
-            rows = [r for r in rows if 0 < len(r[1]) < LONGEST_PART]
+            rows = [(lang, part, n) for lang, c in counts.items() for w, n in c.items()
+                    if (word := letters(w)) for part in marked_parts(word)]
             yield pa.record_batch(list(map(pa.array, zip(*rows))) if rows else [pa.array([], t) for t in (
                 pa.string(), pa.string(), pa.int64())], ["lang", "word", "n"])
 
@@ -157,8 +162,7 @@ def _expectation(model: LanguageModel):
             for k, lang in enumerate(model.languages):
                 own = np.flatnonzero(langs == lang)
                 if len(own):
-                    marked = [SPACE + w for w in words[own]]
-                    totals[:, k] += expected_counts(vocab, marked, times[own], model.piece_probability[:, k])
+                    totals[:, k] += expected_counts(vocab, list(words[own]), times[own], model.piece_probability[:, k])
         piece, lang = np.nonzero(totals)
         yield pa.record_batch({"lang": lang.astype(np.int32), "piece": piece.astype(np.int32), "n": totals[piece, lang]})
 

@@ -50,3 +50,11 @@ def test_odd_texts(spark):
     assert got[5]["lang_pred"] in ("de", "en", "fr") and all(0 <= r["score"] <= 1 for r in got)
     nothing = language.learn_languages(df.select("text", F.lit(None).cast("string").alias("lang")))
     assert {r[0]["lang_pred"] for r in df.select(language.language_of(F.col("text"), nothing)).collect()} == {"und"}
+
+
+def test_texts_without_spaces_are_learned(spark):
+    # Made-up stand-ins for languages written without spaces.
+    german, english = "derunddiedasnichtistauchnureinwennman" * 3, "theandofthatwithfromhavethisnotbutwhen" * 3
+    model = language.learn_languages(spark.createDataFrame([(german, "a"), (english, "b")], "text string, lang string"))
+    names, scores = language.classify(model, [german[5:90], english[5:90]])
+    assert names == ["a", "b"] and min(scores) > 0.9
