@@ -14,7 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.llm.pieces import (
@@ -152,37 +153,42 @@ def encode_texts(model: bytes, texts: Iterator[str | None]) -> Iterator[pa.ListA
 
 
 @lru_cache(maxsize=2)
-def piece_bytes(model: bytes) -> list[bytes]:
-    """What each id stands for."""
+def piece_bytes(model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What the ids stand for: all bytes one after another, and where each id
+    starts."""
     vocab = vocabulary(model)
     out = [piece.replace(SPACE, " ").encode() for piece in vocab.pieces]
     for byte, i in enumerate(vocab.byte_ids.tolist()):
         if i >= 0:
             out[i] = bytes([byte])
-    return out
-
-
-def decode_ids(model: bytes, ids: list[int]) -> str:
-    """The text that the ids stand for."""
-    return b"".join(map(piece_bytes(model).__getitem__, ids)).decode("utf-8", "replace")[1:]
-
-
-def decoded(tokens: Column, model_path: str | None = None) -> Column:
-    """The text of each list of ids; no or null tokens give an empty text."""
-    model = read_model(model_path or default_model())
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([decode_ids(model, x.as_py() or []) for x in batch], pa.string())
-
-    return decode(tokens)
-
-
-def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    return np.frombuffer(b"".join(out), np.uint8), np.concatenate(([0], np.cumsum([len(x) for x in out])))
+
+
+def decode_texts(model: bytes, tokens: pa.ListArray) -> pa.Array:
+    """The text of each list of ids; no or null ids give an empty text. Bytes
+    that are no UTF-8 become replacement characters."""
+    data, starts = piece_bytes(model)
+    ids = tokens.flatten().to_numpy(zero_copy_only=False)
+    ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))))
+    sizes = starts[ids + 1] - starts[ids]
+    at = np.concatenate(([0], np.cumsum(sizes)))
+    text = data[np.arange(at[-1]) + np.repeat(starts[ids] - at[:-1], sizes)]
+    # The space before a text's first word is not part of the text.
+    first = at[ends[:-1][np.diff(ends) > 0]]
+    text = np.delete(text, first)
+    edges = at[ends] - np.searchsorted(first, at[ends], "left")
+    found = pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(text)])
+    try:
+        return found.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([x.as_py().decode("utf-8", "replace") for x in found], pa.string())
+
+
+def encode_documents(documents: DataFrame, model_path: str | None = None, decode: bool = False) -> DataFrame:
     """``documents(doc_id, text, ...)`` -> ``doc_id``, ``n_tokens`` and
     ``tokens``, one row per input row. ``model_path`` defaults to the 32k
-    vocabulary in TOKENIZER_DIR.
+    vocabulary in TOKENIZER_DIR. With ``decode`` each row also has the text
+    ``decoded`` from its tokens, by the same task.
 
     Null and empty texts have no tokens. Repeated rows are encoded each; other
     columns are ignored."""
@@ -191,16 +197,27 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for tokens in encode_texts(model, iter(batch["text"].to_pylist())):
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(tokens)), "tokens": tokens})
+            for tokens in encode_texts(model, (x.as_py() for x in batch["text"])):
+                columns = {"doc_id": batch["doc_id"].slice(done, len(tokens)), "tokens": tokens}
+                if decode:
+                    columns["decoded"] = decode_texts(model, tokens)
+                yield pa.record_batch(columns)
                 done += len(tokens)
 
+    more = ["decoded"] if decode else []
     encoded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, tokens array<int>")
-    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens")
+        encode, "doc_id long, tokens array<int>" + ", decoded string" * decode)
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", *more)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """``encoded(doc_id, tokens, ...)`` -> ``doc_id`` and ``text``. No or null
     tokens give an empty text."""
-    return encoded.select(F.col("doc_id").cast("long"), decoded(F.col("tokens"), model_path).alias("text"))
+    model = read_model(model_path or default_model())
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield decode_texts(model, batch)
+
+    return encoded.select(F.col("doc_id").cast("long"), decode(F.col("tokens").cast("array<int>")).alias("text"))

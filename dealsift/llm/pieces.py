@@ -120,7 +120,7 @@ def prefix_hashes(codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def equal_lengths(words: list[str], at_most: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def equal_lengths(words: list[str], at_most: int = 10_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of equally long non-empty words: their numbers and code points."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")

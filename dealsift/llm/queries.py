@@ -51,9 +51,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with the length and MD5 digest of
     the text decoded from them, which show that nothing was lost."""
-    encoded = encode.encode_documents(read_table(spark, tables_dir, "documents"))
-    return encoded.withColumn("text", encode.decoded(F.col("tokens"))).select(
-        "doc_id", "n_tokens", "tokens", F.length("text").alias("decoded_chars"), F.md5("text").alias("decoded_md5"))
+    encoded = encode.encode_documents(read_table(spark, tables_dir, "documents"), decode=True)
+    return encoded.select(
+        "doc_id", "n_tokens", "tokens", F.length("decoded").alias("decoded_chars"), F.md5("decoded").alias("decoded_md5"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

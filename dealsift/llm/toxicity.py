@@ -61,14 +61,15 @@ def features(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
 
 def scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
     """Probability that each text is toxic."""
-    weight = np.zeros(1 << BITS, np.float32)
-    weight[model.coordinates] = model.weights
+    order = np.argsort(model.coordinates)
+    coordinates, weights = model.coordinates[order], model.weights[order]
     out = []
     for block in word_blocks(iter(texts)):
         found, owner = features(block)
-        heavy = np.flatnonzero(weight[found])
-        once = np.unique(owner[heavy].astype(np.int64) << BITS | found[heavy])
-        total = np.bincount(once >> BITS, weight[once & ((1 << BITS) - 1)], minlength=len(block))
+        at = np.searchsorted(coordinates, found)
+        heavy = np.flatnonzero(np.append(coordinates, -1)[at] == found)
+        once = np.unique(owner[heavy].astype(np.int64) << BITS | at[heavy])
+        total = np.bincount(once >> BITS, weights[once & ((1 << BITS) - 1)], minlength=len(block))
         out.append(1 / (1 + np.exp(-np.clip(total + model.bias, -500, 500))))
     return np.concatenate(out) if out else np.empty(0)
 

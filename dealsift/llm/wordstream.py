@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import xxhash
@@ -51,8 +52,7 @@ def word_blocks(
     block of its own. A null text has no words."""
     parts: list[np.ndarray] = []
     sizes: list[int] = []
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)
     total = 0
 
     def block() -> WordBlock:
@@ -65,10 +65,11 @@ def word_blocks(
         sizes.append(len(words))
         total += len(words)
         if total >= limit:
-            yield block()
+            done = block()
             parts, sizes, total = [], [], 0
-            numbers = defaultdict()
-            numbers.default_factory = numbers.__len__
+            numbers = defaultdict(count().__next__)
+            yield done
+            del done
     if sizes:
         yield block()
 

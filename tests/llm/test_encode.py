@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ def ids(texts):
     return [x for block in encode.encode_texts(MODEL, iter(texts)) for x in block.to_pylist()]
 
 
+def back(texts):
+    return encode.decode_texts(MODEL, pa.array(ids(texts), pa.list_(pa.int32()))).to_pylist()
+
+
 def best_score(vocab, word):
     known = {vocab.pieces[i]: vocab.logprob[i] for i in vocab.key_ids}
     best = [0.0]
@@ -38,13 +43,20 @@ def test_segmentation_is_the_best():
 
 
 def test_odd_texts_round_trip():
-    assert [encode.decode_ids(MODEL, x) for x in ids(ODD)] == ODD
+    assert back(ODD) == ODD
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"]), max_size=40), max_size=5))
 def test_any_text_round_trips(texts):
-    assert [encode.decode_ids(MODEL, x) for x in ids(texts)] == texts
+    assert back(texts) == texts
+
+
+def test_ids_that_are_no_text_and_missing_lists():
+    vocab = vocabulary(MODEL)
+    space, half = vocab.pieces.index(SPACE), int(vocab.byte_ids[0xC3])
+    tokens = pa.array([[space, half], None, [], [space]], pa.list_(pa.int32()))
+    assert encode.decode_texts(MODEL, tokens).to_pylist() == ["\ufffd", "", "", ""]
 
 
 def test_documents_round_trip(spark):
