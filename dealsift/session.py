@@ -15,10 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: timestamps are UTC, JSON objects with repeated keys
-# keep the last value (as Python's json module does).
+# keep the last value (as Python's json module does), and batches for Python
+# workers are cut by size, so that long texts fit in a worker's memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
