@@ -31,6 +31,8 @@ NO_CHARACTER = 0x110000
 # Words of more characters are segmented one by one, in windows.
 LONG_WORD = 256
 WINDOW = 1 << 16
+# Texts decoded together.
+DECODED_AT_ONCE = 200
 
 
 def best_pieces(vocab: Vocabulary, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +169,11 @@ def piece_bytes(model: bytes) -> tuple[np.ndarray, np.ndarray]:
 def decode_texts(model: bytes, tokens: pa.ListArray) -> pa.Array:
     """The text of each list of ids; no or null ids give an empty text. Bytes
     that are no UTF-8 become replacement characters."""
+    parts = [_decode_few(model, tokens.slice(start, DECODED_AT_ONCE)) for start in range(0, len(tokens), DECODED_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
+def _decode_few(model: bytes, tokens: pa.ListArray) -> pa.Array:
     data, starts = piece_bytes(model)
     ids = tokens.flatten().to_numpy(zero_copy_only=False)
     ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))))
