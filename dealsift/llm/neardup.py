@@ -49,10 +49,10 @@ FREQUENT_VALUES = 50_000
 _STEPS = (np.arange(1, WORDS_PER_SHINGLE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def shingle_sets(texts: Iterator[str | None]) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, as signed integers. A
-    text of fewer than five words is one shingle; one without words has none."""
-    k = WORDS_PER_SHINGLE
+def shingle_sets(texts: Iterator[str | None], k: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``k`` words (five at
+    most), as signed integers. A text of fewer words is one shingle; one without
+    words has none."""
     for block in word_blocks(texts, ascii_words):
         hashes = hash_words(block.words)[block.ids]
         n = len(hashes)
@@ -70,31 +70,36 @@ def shingle_sets(texts: Iterator[str | None]) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.int64)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def list_array(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)])
     values = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
 
 
-def _batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _batches(batches):
+    for batch in small_batches(batches):
         sets = list(shingle_sets(batch["text"].to_pylist()))
         sums = np.array([(s.sum(), mix(s.view(np.uint64)).sum().view(np.int64)) for s in sets], np.int64)
         yield pa.record_batch({
             "id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "sum_a": sums[:, 0], "sum_b": sums[:, 1], "sketch": _lists([s[:SKETCH] for s in sets]),
+            "sum_a": sums[:, 0], "sum_b": sums[:, 1], "sketch": list_array([s[:SKETCH] for s in sets]),
         })
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _batches(batches):
-        yield pa.record_batch({"id": batch["id"], "shingles": _lists(list(shingle_sets(batch["text"].to_pylist())))})
+def full_sets(source: DataFrame, k: int = WORDS_PER_SHINGLE) -> DataFrame:
+    """``source(id, text)`` -> ``id`` and its distinct ``shingles``."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield pa.record_batch({"id": batch["id"], "shingles": list_array(list(shingle_sets(batch["text"].to_pylist(), k)))})
+
+    return source.mapInArrow(sets, "id long, shingles array<long>")
 
 
 def _listed_values(frequent: np.ndarray, counts: np.ndarray):
@@ -126,12 +131,12 @@ def _listed_values(frequent: np.ndarray, counts: np.ndarray):
     return rows
 
 
-def similar(shared, size_a, size_b):
+def similar(shared, size_a, size_b, percent: int = SIMILARITY_PERCENT):
     """Whether sets of these sizes with ``shared`` common members are linked."""
-    return 100 * shared >= SIMILARITY_PERCENT * (size_a + size_b - shared)
+    return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def _compare_block(members: pa.Table, strays: pa.Table) -> pa.Table:
+def _compare_block(members: pa.Table, strays: pa.Table, percent: int) -> pa.Table:
     """Links (a, b) between the strays and the members of one block of a list:
     for each stray one link into every group known so far, not every pair."""
     if not members.num_rows or not strays.num_rows:
@@ -149,7 +154,7 @@ def _compare_block(members: pa.Table, strays: pa.Table) -> pa.Table:
         own = shingles.values.to_numpy()
         mark = np.isin(codes, own, assume_unique=True)
         shared = np.add.reduceat(mark[values], starts[:-1], dtype=np.int64)
-        linked = np.flatnonzero(similar(shared, sizes, len(own)) & (ids != stray))
+        linked = np.flatnonzero(similar(shared, sizes, len(own), percent) & (ids != stray))
         if stray in place:
             linked = linked[group[linked] != group[place[stray]]]
         found, first = np.unique(group[linked], return_index=True)
@@ -162,16 +167,24 @@ def _compare_block(members: pa.Table, strays: pa.Table) -> pa.Table:
 
 
 def _links_of_long_lists(lists: DataFrame, stars: DataFrame, full: DataFrame) -> DataFrame:
-    """Links of members that are not similar to the centre of their long list.
-
-    Strays of a list meet all its members block by block, so no task holds a
-    whole list."""
+    """Links of members that are not similar to the centre of their long list."""
     linked = stars.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
                           .alias("l")).select(F.col("l.a").alias("id"), F.col("l.b").alias("centre"), F.lit(False).alias("stray"))
     members = (
         lists.where(F.col("length") > SHORT_LIST).join(linked, ["id", "centre"], "left")
         .select("value", "id", "length", (F.coalesce("stray", F.lit(True)) & (F.col("id") != F.col("centre"))).alias("stray"))
     )
+    return links_of_strays(members, full, SIMILARITY_PERCENT)
+
+
+def links_of_strays(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` of the strays among ``members(value, id, length, stray)``
+    with the other members of their lists (``value``, with ``length`` members);
+    members that are no strays are known to be one group. ``full(id, shingles)``
+    holds the sets.
+
+    Strays of a list meet all its members block by block, so no task holds a
+    whole list."""
     counts = members.where("stray").groupBy("value").agg(F.count(F.lit(1)).alias("strays"))
     members = members.join(counts, "value").select(
         "value", "id", "stray",
@@ -186,7 +199,7 @@ def _links_of_long_lists(lists: DataFrame, stars: DataFrame, full: DataFrame) ->
     return (
         blocks.join(full, "id").select(*keys, "id", "stray", "shingles").groupBy(*keys)
         .cogroup(strays.join(full, "id").select(*keys, "id", "shingles").toDF("v", "bi", "bj", "id_", "own").groupBy("v", "bi", "bj"))
-        .applyInArrow(_compare_block, "a long, b long")
+        .applyInArrow(lambda members, strays: _compare_block(members, strays, percent), "a long, b long")
     )
 
 
@@ -242,8 +255,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     needed = hopeful.select(F.explode(F.array("a", "b")).alias("id")).unionByName(
         lists.where(F.col("length") > SHORT_LIST).select("id")).distinct()
-    full = source.join(needed, "id", "left_semi").mapInArrow(
-        _full_sets, "id long, shingles array<long>").distinct().checkpoint()
+    full = full_sets(source.join(needed, "id", "left_semi")).distinct().checkpoint()
     side = lambda x: full.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"))
     links = hopeful.join(side("a"), "a").join(side("b"), "b").where(
         similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"))
@@ -253,7 +265,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     component = components_of_pairs(links)
     classes = classes.join(component, classes["rep"] == component["node"], "left").select(
         *same, F.coalesce("component", "rep").alias("component_id"))
-    return sketched.join(classes, same, "left").select(
-        F.col("id").alias("doc_id"), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    grouped = sketched.where("n_shingles > 0").join(classes, same, "left").select("id", "n_shingles", "component_id")
+    alone = sketched.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    return grouped.unionByName(alone).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

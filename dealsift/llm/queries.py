@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsift.llm import encode, language, mixing, nearest, neardup, quality, toxicity, urlfilter, webtext
+from dealsift.llm import (
+    encode, language, mixing, nearest, neardup, parity, phrases, quality, spelling, toxicity, urlfilter, webtext,
+)
 from dealsift.sources.tables import read_table
 
 
@@ -83,3 +85,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return urlfilter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the word it is a variant of."""
+    return spelling.spelling_variants(read_table(spark, tables_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are the same but for a few words."""
+    return parity.similar_documents(read_table(spark, tables_dir, "documents"))
