@@ -244,6 +244,26 @@ def reply_outcomes(restaurants: DataFrame, replies: DataFrame) -> DataFrame:
     return out.withColumn("outcome", outcome)
 
 
+RULE_LABELS = T.StructType(LABELLED_SCHEMA.fields[1:])
+FINAL_REPLY = T.StructType([
+    T.StructField("attempt", T.IntegerType()), T.StructField("replied_at", T.TimestampType()),
+    T.StructField("parsed", T.BooleanType()), *RULE_LABELS.fields,
+    T.StructField("violations", T.ArrayType(T.StringType())),
+])
+
+
+def final_replies(replies: DataFrame) -> DataFrame:
+    """``brand_id`` and its final successful reply (highest attempt, then latest),
+    parsed and checked, as a struct that orders by attempt and time."""
+    configure(replies.sparkSession)
+    final = replies.where(F.col("error").isNull()).groupBy("brand_id").agg(
+        F.max(F.struct("attempt", "replied_at", "reply")).alias("f"))
+    parsed, fields = parse_reply(F.col("f.reply"))
+    rows = with_violations(final.select("brand_id", "f.attempt", "f.replied_at", parsed.alias("parsed"), fields.alias("x")).select(
+        "brand_id", "attempt", "replied_at", "parsed", "x.*"))
+    return rows.select("brand_id", F.struct(*FINAL_REPLY.names).cast(FINAL_REPLY).alias("reply"))
+
+
 def labels_from_replies(restaurants: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): accepted rows carry the four labels of the final
     successful reply and their violations; rejected rows carry the brand_id and

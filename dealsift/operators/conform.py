@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealsift.functions import jsonv as J
+from dealsift.functions.jsontext import texts_as_written
 from dealsift.session import configure
 from dealsift.sources.tables import spread
 
@@ -157,12 +158,12 @@ def typed_fields(v: Column) -> dict[str, tuple[Column, Column]]:
 def type_rejects(scanned: DataFrame) -> DataFrame:
     """One row per value of an ok line that cannot take its declared type:
     the field name (``rules[i].name`` for rule fields, i among kept rule
-    objects) and the value's JSON text."""
+    objects) and the value's text as it stands in the line."""
     ok = scanned.where(F.col("status") == "ok")
     v = F.col("v")
     entries = []
     for f, (_, good) in typed_fields(v).items():
-        entries.append(F.when(~good, F.struct(F.lit(f).alias("field"), F.to_json(J.field(v, f)).alias("raw"))))
+        entries.append(F.when(~good, F.lit(f)))
     top = F.array_compact(F.array(*entries))
     items = F.try_variant_get(v, "$.rules", "array<variant>")
     objects = F.filter(items, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
@@ -174,15 +175,15 @@ def type_rejects(scanned: DataFrame) -> DataFrame:
             fv = J.field(e, f)
             _, good = J.bool_field(fv) if f in RULE_BOOL_FIELDS else J.string_field(fv)
             name = F.concat(F.lit("rules["), i.cast("string"), F.lit(f"].{f}"))
-            parts.append(F.when(~good, F.struct(name.alias("field"), F.to_json(fv).alias("raw"))))
+            parts.append(F.when(~good, name))
         return F.array_compact(F.array(*parts))
 
     nested = F.when(is_list, F.flatten(F.transform(objects, rule_bad))).otherwise(
-        F.array().cast("array<struct<field:string,raw:string>>")
-    )
-    return ok.select("file_name", "line_no", F.explode(F.concat(top, nested)).alias("bad")).select(
-        "file_name", "line_no", "bad.field", "bad.raw"
+        F.array().cast("array<string>")
     )
+    bad = ok.select("file_name", "line_no", "line", F.concat(top, nested).alias("field")).where(F.size("field") > 0)
+    return bad.withColumn("raw", texts_as_written(F.col("line"), F.col("field"))).select(
+        "file_name", "line_no", F.explode(F.arrays_zip("field", "raw")).alias("bad")).select("file_name", "line_no", "bad.*")
 
 
 def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dealsift.functions.text import clean_description
 from dealsift.operators import classify as C
+from dealsift.session import fresh_dir
 from dealsift.sources import sinks
+from dealsift.sources.keyed import KeyedTable
 from dealsift.sources.tables import Tables
 
 
@@ -147,3 +149,53 @@ def rule_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(union == 0, F.lit(1.0)).otherwise(inter / union).alias("venue_jaccard"),
     )
 
+
+
+def _label_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["brand_id"])
+
+
+def _newest_labels(rows: DataFrame) -> DataFrame:
+    """One row per brand: the rule labels stored last, and the final reply."""
+    return rows.groupBy("brand_id").agg(
+        F.max_by("rules", F.when(F.col("rules").isNotNull(), F.col("fresh"))).alias("rules"), F.max("reply").alias("reply"))
+
+
+def store_rule_labels(restaurants: DataFrame, path: str) -> None:
+    """Store the rule labels of restaurants in the label table at ``path``; model
+    labels already there stay."""
+    labels = C.label_by_rules(restaurants).dropDuplicates(["brand_id"])
+    rows = labels.select("brand_id", F.struct(*labels.columns[1:]).alias("rules"), F.lit(None).cast(C.FINAL_REPLY).alias("reply"))
+    _label_table(restaurants.sparkSession, path).merge(rows, _newest_labels)
+
+
+def merge_reply_labels(replies: DataFrame, path: str) -> None:
+    """Merge model replies into the label table at ``path``. Of each restaurant the
+    successful reply with the highest attempt counts, however replies are split into
+    batches and in whatever order they come; merging one again changes nothing."""
+    rows = C.final_replies(replies).select("brand_id", F.lit(None).cast(C.RULE_LABELS).alias("rules"), "reply")
+    _label_table(replies.sparkSession, path).merge(rows, _newest_labels)
+
+
+def stored_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Every restaurant of the label table: its model labels if they are valid, else
+    its rule labels. Replies for unknown restaurants wait until these are stored."""
+    rows = _label_table(spark, path).read().where(F.col("rules").isNotNull())
+    valid = F.coalesce(F.col("reply.parsed") & (F.size("reply.violations") == 0), F.lit(False))
+    return rows.select("brand_id", *[F.when(valid, F.col(f"reply.{c}")).otherwise(F.col(f"rules.{c}")).alias(c) for c in (
+        "cuisine_category", "restaurant_category", "promo_type", "description")],
+        F.when(valid, "model").otherwise("rules").alias("label_source"))
+
+
+def stored_replies(spark: SparkSession, path: str) -> DataFrame:
+    """The labels of every final reply in the label table that could be parsed."""
+    return _label_table(spark, path).read().where("reply.parsed").select("brand_id", "reply.*").drop("replied_at", "parsed")
+
+
+def restaurant_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored label row per restaurant, by rules until a valid model label comes."""
+    t = Tables(spark, tables_dir)
+    path = fresh_dir(spark, "labels")
+    store_rule_labels(t.restaurants, path)
+    merge_reply_labels(t.model_replies, path)
+    return stored_labels(spark, path)

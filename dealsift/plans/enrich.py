@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealsift import vocab
 from dealsift.functions.text import norm_text
 from dealsift.functions.timefmt import iso_rendered, json_line
-from dealsift.operators import enrich, extract, matching
-from dealsift.session import fresh_dir
+from dealsift.operators import classify, enrich, extract, matching
+from dealsift.operators.nearby import nearest_places
+from dealsift.session import ensure_checkpoint_dir, fresh_dir
 from dealsift.sources import sinks
+from dealsift.sources.keyed import KeyedTable
 from dealsift.sources.tables import Tables, city_dimension
 from dealsift.vocab import WHITESPACE
 
@@ -85,10 +88,15 @@ def enrich_deals_from_replies(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def stored_deals(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of enriched deals at ``path``."""
+    return KeyedTable(spark, path, ["id"])
+
+
 def high_water_mark(spark: SparkSession, dest_path: str) -> int:
     """Highest non-NULL id in the destination; 0 when it is missing, empty or
     has only NULL ids. An unreadable destination raises."""
-    dest = sinks.read_table_or_none(spark, dest_path)
+    dest = stored_deals(spark, dest_path).read()
     if dest is None:
         return 0
     mark = dest.agg(F.max("id")).first()[0]
@@ -133,7 +141,7 @@ def run_enrich_job(spark: SparkSession, deals: DataFrame, places: DataFrame, des
         return 0
     new_rows = new_rows.cache()
     try:
-        sinks.write_table(new_rows, dest_path, "append", ENRICHED_SCHEMA)
+        stored_deals(spark, dest_path).store(added={"rows": sinks.conform(new_rows, ENRICHED_SCHEMA)})
         return new_rows.count()
     finally:
         new_rows.unpersist()
@@ -144,7 +152,81 @@ def enrich_deals_incremental(spark: SparkSession, tables_dir: str, run_ts: dt.da
     t = Tables(spark, tables_dir)
     dest = fresh_dir(spark, "enriched_deals")
     run_enrich_job(spark, t.deals, t.places, dest, run_ts)
-    return sinks.read_table_or_none(spark, dest) or spark.createDataFrame([], ENRICHED_SCHEMA)
+    return stored_deals(spark, dest).read() or spark.createDataFrame([], ENRICHED_SCHEMA)
+
+
+def run_backfill_job(spark: SparkSession, places: DataFrame, dest_path: str, run_ts: dt.datetime) -> None:
+    """Look up again the stored deals without a place, after the directory has
+    grown, and fill in their place columns where one now matches. Their
+    ``cleaned_at`` becomes ``run_ts``. All other rows stay as they are, and only
+    buckets with a new match are written."""
+    ensure_checkpoint_dir(spark)
+    table = stored_deals(spark, dest_path)
+    rows = table.read()
+    if rows is None:
+        return
+    found = enriched(rows.where(F.col("place_id").isNull()), places, F.lit(run_ts).cast("timestamp")).where(
+        F.col("place_id").isNotNull()).checkpoint()
+    touched = table.buckets_of(found)
+    if not touched:
+        return
+    # All copies of a deal match alike, so the filled ones replace all of them.
+    old, same = table.read(buckets=touched), [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in DEAL_COLUMNS]
+    others = old.where(F.col("place_id").isNotNull()).unionByName(
+        old.where(F.col("place_id").isNull()).alias("old").join(found.alias("new"), same, "left_anti"))
+    table.store(replaced={"rows": others.unionByName(sinks.conform(found, ENRICHED_SCHEMA))}, buckets=touched)
+
+
+def deal_catalog(deals: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
+    """Enriched ``deals`` -> one row per place that has any: the directory's data of
+    the place, the cities, labels and promotion types of its deals, and their counts.
+
+    Labels of a set travel as bits of one number, so that tasks combine them before
+    the shuffle; lists keep the order of the taxonomies."""
+    def bits(labels: Column, names: list[str]) -> Column:
+        number = F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, 1 << i)])
+        return F.aggregate(labels, F.lit(0).cast("long"), lambda n, x: n.bitwiseOR(F.element_at(number, x).cast("long")))
+
+    def names_of(bits: Column, names: list[str]) -> Column:
+        return F.array_compact(F.array(*[F.when(bits.bitwiseAND(F.lit(1 << i)) != 0, F.lit(name)) for i, name in enumerate(names)]))
+
+    dim, _ = city_dimension(cities)
+    text = classify.restaurant_text()
+    cuisines = [c for c in vocab.CUISINES if c != vocab.CUISINE_FALLBACK]
+    promo = classify.promo_match(F.col("description"), F.col("promo_type"))["promo_type"]
+    labelled = attach_city(deals.where(F.col("place_id").isNotNull()), dim).select(
+        "place_id", "city_key", "id", "source_url", "loaded_at",
+        bits(F.array_remove(F.array(classify.cuisine_label(text)), vocab.CUISINE_FALLBACK), cuisines).alias("cuisine"),
+        bits(classify.venue_labels(text), vocab.VENUES).alias("venues"),
+        bits(F.array_compact(F.array(promo)), vocab.PROMOTIONS).alias("promos"))
+    per_place = labelled.groupBy("place_id").agg(
+        F.array_sort(F.collect_set("city_key")).alias("city_keys"), F.bit_or("cuisine").alias("cuisine"),
+        F.bit_or("venues").alias("venues"), F.bit_or("promos").alias("promos"),
+        F.countDistinct("id").alias("n_deals"), F.countDistinct("source_url").alias("n_posts"), F.max("loaded_at").alias("last_deal_at"))
+    return per_place.join(places, "place_id").select(
+        "place_id", "name", "formatted_address", "lat", "lng", "rating", "user_ratings_total", "city_keys",
+        F.coalesce(F.get(names_of(F.col("cuisine"), cuisines), 0), F.lit(vocab.CUISINE_FALLBACK)).alias("cuisine_category"),
+        names_of(F.col("venues"), vocab.VENUES).alias("restaurant_category"),
+        names_of(F.col("promos"), vocab.PROMOTIONS).alias("promo_types"), "n_deals", "n_posts", "last_deal_at")
+
+
+def run_catalog_job(deals: DataFrame, places: DataFrame, cities: DataFrame, path: str) -> DataFrame:
+    """Publish the catalogue of restaurants with deals at ``path``, in place of an
+    earlier one, and return it."""
+    table = KeyedTable(deals.sparkSession, path, ["place_id"])
+    table.store(replaced={"rows": deal_catalog(deals, places, cities)})
+    return table.read()
+
+
+def restaurant_deal_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From deals to the published catalogue of verified restaurants."""
+    t = Tables(spark, tables_dir)
+    return run_catalog_job(enrich_deals_incremental(spark, tables_dir), t.places, t.cities, fresh_dir(spark, "catalog"))
+
+
+def nearby_deal_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest other restaurants with deals, for each that has one."""
+    return nearest_places(restaurant_deal_catalog(spark, tables_dir).select("place_id", "lat", "lng"), 3)
 
 
 def _all_enriched(t: Tables) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from dealsift import vocab
 from dealsift.functions import scores as S
+from dealsift.functions.text import norm_text
 from dealsift.operators import conform
 from dealsift.plans.harvest import run_harvest_job
 from dealsift.session import ensure_checkpoint_dir, fresh_dir
 from dealsift.sources import sinks
+from dealsift.sources.keyed import KeyedTable
 from dealsift.sources.ndjson import read_ndjson_lines
 from dealsift.sources.tables import Tables
-from dealsift.sources.versions import add_version, finished
 
 
 class FeedRejected(Exception):
@@ -79,43 +80,74 @@ def merge_records(batch: DataFrame, path: str) -> None:
     source_url). The newest fetch of a key wins (NULL oldest; ties: greater
     file_name, then line_no). Records without a full key are left out.
 
-    The ids of merged records (file and line) are kept in a narrow table beside
-    it. Known records are skipped, so merging a batch again changes nothing, and
-    batches may come in any split and order."""
+    The ids of merged records (file and line) are kept beside the rows. Known
+    records are skipped, so merging a batch again changes nothing, and batches may
+    come in any split and order. Only the buckets of the batch's keys are read and
+    written."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
+    table = KeyedTable(spark, path, UPSERT_KEYS)
     ids = [*UPSERT_KEYS, "file_name", "line_no"]
-    fresh = batch.where(F.col("city_key").isNotNull() & F.col("source_url").isNotNull()).select(*UPSERT_COLUMNS)
-    known = finished(spark, path, "current")
-    if known:
-        fresh = fresh.join(spark.read.parquet(*[f"{v}/records" for v in known]), ids, "left_anti").select(*UPSERT_COLUMNS)
-    fresh = fresh.dropDuplicates(ids).checkpoint()
-    if fresh.isEmpty() and known:
-        return
+    columns = [*UPSERT_COLUMNS, "rules"]
+    fresh = batch.where(F.col("city_key").isNotNull() & F.col("source_url").isNotNull()).select(*columns).dropDuplicates(
+        ids).checkpoint()
+    touched = table.buckets_of(fresh)
+    known = table.read("records", touched)
+    if known is not None:
+        fresh = fresh.join(known, ids, "left_anti").select(*columns).checkpoint()
+        touched = table.buckets_of(fresh)
+        if not touched:
+            return
     rows = fresh.withColumn("n_versions", F.lit(1).cast("long"))
-    if known:
-        rows = rows.unionByName(spark.read.parquet(f"{known[-1]}/current"))
+    if known is not None:
+        rows = rows.unionByName(table.read("rows", touched))
     order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "file_name", "line_no")
-    rest = [c for c in UPSERT_COLUMNS if c not in UPSERT_KEYS]
+    rest = [c for c in columns if c not in UPSERT_KEYS]
     current = rows.groupBy(*UPSERT_KEYS).agg(
         F.max_by(F.struct(*rest), order).alias("newest"), F.sum("n_versions").alias("n_versions")
     ).select(*UPSERT_KEYS, "newest.*", "n_versions")
-    add_version(path, len(known) + 1, {"records": fresh.select(*ids), "current": current})
+    table.store(added={"records": fresh.select(*ids)}, replaced={"rows": current}, buckets=touched)
 
 
 def merged_records(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`merge_records` keeps at ``path``."""
-    return spark.read.parquet(f"{finished(spark, path, 'current')[-1]}/current")
+    return KeyedTable(spark, path, UPSERT_KEYS).read()
 
 
-def deals_raw_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed merged into a stored table by city and source URL."""
+def stored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed merged into a new stored table."""
     accepted, _ = conform.load_lines(Tables(spark, tables_dir).feed_lines)
     table = fresh_dir(spark, "deals_raw")
     merge_records(accepted, table)
     return merged_records(spark, table)
 
 
+def deals_raw_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed merged into a stored table by city and source URL."""
+    return stored_feed(spark, tables_dir).drop("rules")
+
+
+def promotion_terms(posts: DataFrame) -> DataFrame:
+    """``posts`` as kept by :func:`merge_records` -> one row per brand and offer
+    text, with the terms that the newest post stating it gives (NULL fetch times
+    oldest; ties: greater source_url, city_key, then the later rule of a post).
+    ``valid_until`` is the end date where it is a real date."""
+    rule = posts.select("source_url", "city_key", "fetched_at", F.posexplode("rules").alias("at", "rule")).select(
+        "source_url", "city_key", "fetched_at", "at", norm_text(F.col("rule.brand")).alias("norm_brand"), "rule.*")
+    order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "source_url", "city_key", "at")
+    terms = F.struct("promo_type", "need_member", "only_birthday_month", "expire_date")
+    offers = rule.where((F.col("norm_brand") != "") & (F.col("rule_text") != "")).groupBy("norm_brand", "rule_text").agg(
+        F.max_by(terms, order).alias("terms"), F.countDistinct("source_url").alias("n_posts"))
+    day = F.when(F.col("terms.expire_date").rlike(r"^\d{4}(-\d\d-|/\d\d/)\d\d$"), F.translate("terms.expire_date", "/", "-"))
+    return offers.select("norm_brand", "rule_text", "terms.*", F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).cast("date").alias(
+        "valid_until"), "n_posts")
+
+
+def brand_promotion_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's birthday offers as the newest versions of its posts state them."""
+    return promotion_terms(stored_feed(spark, tables_dir))
+
+
 def load_harvest_files(spark: SparkSession, files: str, table: str, rejects: str) -> None:
     """Load the NDJSON files under ``files`` and merge their records into
     ``table``; lines that do not load are appended to ``rejects`` with a reason."""
@@ -132,7 +164,7 @@ def harvest_to_deals_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "harvest")
     run_harvest_job(spark, tables_dir, f"{work}/files")
     load_harvest_files(spark, f"{work}/files", f"{work}/deals_raw", f"{work}/rejects")
-    return merged_records(spark, f"{work}/deals_raw").drop("line_no")
+    return merged_records(spark, f"{work}/deals_raw").drop("line_no", "rules")
 
 
 def _close(a, b):

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealsift.functions.text import norm_text
-from dealsift.operators import classify as C
 from dealsift.operators import conform
+from dealsift.plans import classify as classify_plans
 from dealsift.plans import enrich as enrich_plans
 from dealsift.session import fresh_dir
 from dealsift.sources import sinks
@@ -128,32 +128,12 @@ def latest_page_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- current labels from replies ------------------------------------------
 
-LABEL_STATE_SCHEMA = T.StructType([
-    T.StructField("brand_id", T.LongType()), T.StructField("attempt", T.IntegerType()),
-    T.StructField("parsed", T.BooleanType()),
-    T.StructField("cuisine_category", T.StringType()),
-    T.StructField("restaurant_category", T.ArrayType(T.StringType())),
-    T.StructField("promo_type", T.StringType()), T.StructField("description", T.StringType()),
-    T.StructField("violations", T.ArrayType(T.StringType())),
-])
-
-
 def reply_stream_latest_label_job(spark: SparkSession, source: str, dest: str, checkpoint: str,
                                   max_files_per_trigger: int | None = None) -> None:
-    """Per brand, the final successful reply (highest attempt, then latest
-    reply) parsed and validated, upserted as replies arrive in any order."""
+    """Merge arriving replies into the label table at ``dest``, one row per brand.
+    A batch repeated after a restart changes nothing."""
     replies = file_stream(spark, source, max_files_per_trigger)
-    final = replies.where(F.col("error").isNull()).groupBy("brand_id").agg(
-        F.max(F.struct("attempt", "replied_at", "reply")).alias("f")
-    )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed, fields = C.parse_reply(F.col("f.reply"))
-        rows = batch.select("brand_id", F.col("f.attempt").alias("attempt"), parsed.alias("parsed"),
-                            fields.alias("x")).select("brand_id", "attempt", "parsed", "x.*")
-        sinks.write_batch(C.with_violations(rows), dest, batch_id)
-
-    run_available_now(final, on_batch, checkpoint, output_mode="update")
+    run_available_now(replies, lambda batch, _: classify_plans.merge_reply_labels(batch, dest), checkpoint)
 
 
 def reply_stream_latest_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,36 +141,41 @@ def reply_stream_latest_label(spark: SparkSession, tables_dir: str) -> DataFrame
     work = fresh_dir(spark, "reply_labels")
     dest = os.path.join(work, "labels")
     reply_stream_latest_label_job(spark, table_path(tables_dir, "model_replies"), dest, os.path.join(work, "checkpoint"))
-    latest = sinks.latest_per_key(_read(spark, dest, LABEL_STATE_SCHEMA), ["brand_id"])
-    return latest.where("parsed").drop("parsed")
+    return classify_plans.stored_replies(spark, dest)
 
 
 # ---- daily brand counts -----------------------------------------------------
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("norm_brand", T.StringType()),
-    T.StructField("n_rows", T.LongType()), T.StructField("n_ids", T.LongType()),
+    T.StructField("id", T.LongType()), T.StructField("n", T.LongType()),
 ])
 
 
 def deal_brand_daily_counts_job(spark: SparkSession, source: str, dest: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> None:
-    """Daily (UTC) per-brand counts of deals by load time, kept in windowed
-    state; late rows update their day instead of being dropped."""
+    """Rows of every deal id per UTC day of loading and brand, kept in windowed
+    state; late rows update their day instead of being dropped. The state holds one
+    number per id, so a day with many deals of one brand is spread over all tasks."""
     deals = file_stream(spark, source, max_files_per_trigger)
-    counts = deals.groupBy(F.window("loaded_at", "1 day").alias("w"), norm_text(F.col("brand")).alias("norm_brand")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.collect_set("id").alias("ids")
-    ).select(F.to_date(F.col("w.start")).alias("day"), "norm_brand", "n_rows",
-             F.size("ids").cast("long").alias("n_ids"))
+    counts = deals.groupBy(F.window("loaded_at", "1 day").alias("w"), norm_text(F.col("brand")).alias("norm_brand"), "id").agg(
+        F.count(F.lit(1)).alias("n")).select(F.to_date(F.col("w.start")).alias("day"), "norm_brand", "id", "n")
     run_available_now(counts, lambda b, i: sinks.write_batch(b, dest, i), checkpoint, output_mode="update")
 
 
+def daily_brand_counts(spark: SparkSession, dest: str) -> DataFrame:
+    """Rows and distinct ids per day and brand, from the counts at ``dest``. Counts
+    only grow, so the greatest of an id is its latest."""
+    ids = _read(spark, dest, DAILY_SCHEMA).groupBy("day", "norm_brand", "id").agg(F.max("n").alias("n"))
+    return ids.groupBy("day", "norm_brand").agg(F.sum("n").alias("n_rows"), F.count("id").alias("n_ids"))
+
+
 def deal_brand_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deals per UTC day and brand, counted by a streaming job."""
     work = fresh_dir(spark, "brand_daily")
     dest = os.path.join(work, "counts")
     deal_brand_daily_counts_job(spark, table_path(tables_dir, "deals"), dest, os.path.join(work, "checkpoint"))
-    return sinks.latest_per_key(_read(spark, dest, DAILY_SCHEMA), ["day", "norm_brand"])
+    return daily_brand_counts(spark, dest)
 
 
 # ---- stream enrichment ------------------------------------------------------

@@ -59,14 +59,14 @@ def test_cursor_cases(spark, scratch):
     places = _places(spark)
     dest = f"{scratch}/empty"
     plans.run_enrich_job(spark, deals, places, dest)
-    assert sorted(r["id"] for r in spark.read.parquet(dest).collect()) == [1, 2, 3, 5]
+    assert sorted(r["id"] for r in plans.stored_deals(spark, dest).read().collect()) == [1, 2, 3, 5]
     dest2 = f"{scratch}/partial"
     plans.run_enrich_job(spark, _deals(spark, [1, 3]), places, dest2)
     plans.run_enrich_job(spark, deals, places, dest2)
-    assert sorted(r["id"] for r in spark.read.parquet(dest2).collect()) == [1, 3, 5]
+    assert sorted(r["id"] for r in plans.stored_deals(spark, dest2).read().collect()) == [1, 3, 5]
     assert plans.run_enrich_job(spark, deals, places, dest2) == 0
     assert plans.high_water_mark(spark, f"{scratch}/missing") == 0
-    row = spark.read.parquet(dest).where("id = 1").first()
+    row = plans.stored_deals(spark, dest).read().where("id = 1").first()
     assert row["place_id"] == "p1" and row["user_ratings_total"] == 10
 
 
@@ -82,8 +82,8 @@ def test_two_partial_runs_equal_one_full_run(spark, sf001, scratch):
     plans.run_enrich_job(spark, t.deals.where(F.col("id") <= m), t.places, resumed, ts)
     plans.run_enrich_job(spark, t.deals, t.places, resumed, ts)
     assert plans.run_enrich_job(spark, t.deals, t.places, resumed, ts) == 0
-    a = sorted(spark.read.parquet(full).collect())
-    b = sorted(spark.read.parquet(resumed).collect())
+    a = sorted(plans.stored_deals(spark, full).read().collect())
+    b = sorted(plans.stored_deals(spark, resumed).read().collect())
     assert a == b
     assert len(a) == t.deals.where("id > 0").count()
 
