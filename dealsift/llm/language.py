@@ -32,24 +32,35 @@ ITERATIONS = 2
 PRIOR_COUNT = 0.1
 # Probability of a letter that is in no piece, the same for every language.
 OTHER_LETTER = 1e-9
-# Words of more letters are learned and scored in parts of this length.
-LONGEST_PART = 48
+# Words of more letters are learned and scored in parts of this length, which keeps
+# the probability of any part above the smallest number.
+LONGEST_PART = 32
+# A text is in none of the languages if its letters are on average this many times as
+# surprising as those of the labelled texts. Fewer letters do not tell.
+SURPRISE = 2.2
+LEAST_LETTERS = 50
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``piece_probability[id, k]`` for language number ``k``."""
+    """``piece_probability[id, k]`` for language number ``k``, and the mean log
+    probability of a letter in its labelled texts."""
 
     languages: tuple[str, ...]
     piece_probability: np.ndarray
     vocabulary_file: bytes
+    letter: np.ndarray | None = None
 
 
 def letters(word: str) -> str:
     """The word's letters, in lower case."""
-    return (word if word.isalpha() else _NOT_LETTERS.sub("", word)).lower()
+    if not word.isalpha():
+        word = _NOT_LETTERS.sub("", word)
+        # Signs such as fractions and raised digits count as word characters, too.
+        word = word if word.isalpha() else "".join(filter(str.isalpha, word))
+    return word.lower()
 
 
 def marked_parts(word: str) -> list[str]:
@@ -149,7 +160,25 @@ def learn_languages(labelled: DataFrame, model_path: str | None = None,
         for row in expected.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toLocalIterator():
             counts[row["piece"], row["lang"]] += row["n"]
         probability = counts / counts.sum(axis=0)
-    return LanguageModel(languages, probability, file)
+    sums = {r["lang"]: r["log"] / r["letters"] for r in words.mapInArrow(
+        _letter_sums(LanguageModel(languages, probability, file)), "lang int, log double, letters long"
+    ).groupBy("lang").agg(F.sum("log").alias("log"), F.sum("letters").alias("letters")).collect()}
+    return LanguageModel(languages, probability, file, np.array([sums.get(k, -np.inf) for k in range(len(languages))]))
+
+
+def _letter_sums(model: LanguageModel):
+    """Log probability of each language's own words, and their letters."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {lang: k for k, lang in enumerate(model.languages)}
+        for batch in batches:
+            words, times = batch["word"].to_pylist(), batch["n"].to_numpy()
+            langs = np.array([number[x] for x in batch["lang"].to_pylist()], np.int32)
+            log = word_log_likelihoods(vocabulary(model.vocabulary_file), words, model.piece_probability)
+            yield pa.record_batch({"lang": langs, "log": log[np.arange(len(words)), langs] * times,
+                                   "letters": np.fromiter(map(len, words), np.int64, len(words)) * times})
+
+    return add_up
 
 
 def _expectation(model: LanguageModel):
@@ -169,37 +198,44 @@ def _expectation(model: LanguageModel):
     return count
 
 
-def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its probability among those
-    known. Of equal ones the first in alphabetical order wins."""
+def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The likeliest language of each text, its probability among those known, and
+    whether the text is as likely as texts in that language are. Of equal languages
+    the first in alphabetical order wins."""
     vocab = vocabulary(model.vocabulary_file)
-    names, scores = [], []
+    names, scores, likely = [], [np.empty(0)], [np.empty(0, bool)]
     for block in word_blocks(iter(texts)):
         if not model.languages:
             names += [UNDETERMINED] * len(block)
             scores.append(np.zeros(len(block)))
+            likely.append(np.zeros(len(block), bool))
             continue
         by_word = word_log_likelihoods(vocab, block.words, model.piece_probability)
-        has_letters = by_word[:, 0] < 0
+        sizes = np.fromiter((len(letters(w)) for w in block.words), np.int64, len(block.words))
+        sizes += sizes > 0
         summed = np.concatenate((np.zeros((1, by_word.shape[1])), np.cumsum(by_word[block.ids], axis=0)))
-        seen = np.concatenate(([0], np.cumsum(has_letters[block.ids])))
+        seen = np.concatenate(([0], np.cumsum(sizes[block.ids])))
         total = summed[block.starts[1:]] - summed[block.starts[:-1]]
-        known = seen[block.starts[1:]] > seen[block.starts[:-1]]
+        size = seen[block.starts[1:]] - seen[block.starts[:-1]]
         best = total.argmax(axis=1)
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        names += [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known)]
-        scores.append(np.where(known, share, 0.0))
-    return names, np.concatenate(scores) if scores else np.empty(0)
+        names += [model.languages[k] if n else UNDETERMINED for k, n in zip(best, size)]
+        scores.append(np.where(size > 0, share, 0.0))
+        least = -np.inf if model.letter is None else SURPRISE * model.letter[best]
+        likely.append((size > 0) & ((size < LEAST_LETTERS) | (total.max(axis=1) >= least * np.maximum(size, 1))))
+    return names, np.concatenate(scores), np.concatenate(likely)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred`` and ``score`` (0 to 1) for each text. A null
-    text or one without letters is ``und`` with score 0."""
+    """A struct of ``lang_pred``, ``score`` (0 to 1) and ``likely`` for each text;
+    ``likely`` is false for texts in none of the model's languages. A null text or
+    one without letters is ``und`` with score 0."""
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, likely boolean")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores = classify(model, batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            names, scores, likely = classify(model, batch.to_pylist())
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores), pa.array(likely)], ["lang_pred", "score", "likely"])
 
     return predict(text)

@@ -62,29 +62,31 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     """Repeat and shuffle ``documents(doc_id, text, source, ...)``; the columns
     stay as they are.
 
-    A null source is a source of its own. Rows of one source with the same
-    doc_id, or with none, get equal numbers of copies. Documents whose number is 0 are left out, which is how a source with
-    a rate below 1 shrinks. An empty table stays empty."""
-    columns = documents.columns
-    rates = source_rates(documents.select("source"), weights).select(
-        F.col("source").alias("_source"), F.col("sums").alias("_sums")).persist()
+    A null source is a source of its own. The copies of a document depend on its
+    doc_id, or on its text where it has none, so equal rows get equal numbers of
+    copies. Documents whose number is 0 are left out, which is how a source with a
+    rate below 1 shrinks. An empty table stays empty."""
+    spark = documents.sparkSession
+    whole = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in documents.columns])
+    packed = documents.select(whole.alias("row"), "source", "doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text"))
+    rates = source_rates(documents.select("source"), weights).select(F.col("source").alias("of"), "sums").persist()
     try:
         few = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
         rows = rates.collect() if few else None
     finally:
         rates.unpersist()
     if few:
-        rates = F.broadcast(documents.sparkSession.createDataFrame(rows, rates.schema))
-        joined = documents.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+        rates = F.broadcast(spark.createDataFrame(rows, rates.schema))
+        joined = packed.join(rates, F.col("source").eqNullSafe(F.col("of")))
     else:
-        salted = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = documents.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(
-            salted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_salt")))
-    at = uniform(F.lit(seed), F.col("doc_id"))
-    copies = F.size(F.filter("_sums", lambda p: p <= at))
-    place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_copy"), F.lit("place"))
+        salted = rates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = packed.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int")).join(
+            salted, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("salt")))
+    at = uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
+    copies = F.size(F.filter("sums", lambda p: p <= at))
+    place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("copy"), F.lit("place"), F.col("text"))
     return (
-        joined.withColumn("_copies", copies).where("_copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*columns)
+        joined.withColumn("copies", copies).where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row", place.alias("place")).repartition("place").sortWithinPartitions("place").select("row.*")
     )

@@ -52,15 +52,17 @@ def search_block(pivots: np.ndarray, k: int, queries: pa.Table, candidates: pa.T
         for query_id, query, own in zip(queries["query_id"].to_pylist(), wanted, _distances(wanted, pivots)):
             apart = np.abs(table - own).max(axis=1)
             # Half a unit covers rounding; scores are whole numbers.
-            bound = (lengths + query @ query - apart**2) / 2 + 0.5
+            bound = (lengths + query @ query - apart**2) / 2 + 0.5 + 1e-12 * (lengths + query @ query)
             order = np.argsort(-bound, kind="stable")
             order = order[ids[order] != query_id]
-            scores, found = np.empty(0), np.empty(0, np.int64)
+            # Beyond 2 ** 53 only numbers of more digits hold every whole score.
+            exact = np.float64 if (query @ query) * lengths.max() < 2.0**105 else np.longdouble
+            scores, found = np.empty(0, exact), np.empty(0, np.int64)
             for start in range(0, len(order), STEP):
                 if len(found) == k and bound[order[start]] < scores[-1]:
                     break
                 now = order[start:start + STEP]
-                scores, found = np.append(scores, vectors[now] @ query), np.append(found, ids[now])
+                scores, found = np.append(scores, vectors[now].astype(exact) @ query.astype(exact)), np.append(found, ids[now])
                 best = np.lexsort((found, -scores))[:k]
                 scores, found = scores[best], found[best]
             for column, values in zip(out, ([query_id] * len(found), found.tolist(), scores.astype(np.int64).tolist())):
@@ -74,11 +76,18 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, n_pivots: int = P
 
     Ties go to the smaller ``vec_id``. A query's own id is no candidate. An id
     on several rows counts once, with the smallest of its vectors. Null ids and
-    vectors take no part; a query with fewer than ``k`` candidates gets all."""
+    vectors take no part, nor do vectors of another length than most have or so
+    long that their product with themselves has no place in a long. A query with
+    fewer than ``k`` candidates gets all."""
     def once(rows: DataFrame) -> DataFrame:
-        return rows.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+        return rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (square < 2.0**62)).groupBy("vec_id").agg(
+            F.min("vector").alias("vector"))
 
     queries, vectors = once(queries), once(vectors)
+    usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    same = F.size("vector") == (usual["size"] if usual else 0)
+    queries, vectors = queries.where(same), vectors.where(same)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(n_pivots).collect()
     pivots = np.array([r["vector"] for r in sample], np.float64)
     blocks = lambda rows, size: F.lit(max(1, -(-rows.count() // size)))

@@ -26,8 +26,6 @@ TRAINING_ROWS = 10_000
 PASSES = 5
 # FTRL-proximal: learning rate, its smoothing, and the L1 and L2 terms.
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 8.0, 1.0
-# Toxic texts are rare; each counts as this many.
-TOXIC_WEIGHT = 2
 
 _NOT_WORD = re.compile(r"[\W_]+")
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -88,8 +86,7 @@ def train(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> Toxic
         for coordinates, label in examples:
             at = np.append(coordinates, 1 << BITS)
             w = weights(at)
-            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -500, 500))) - label
-            gradient *= TOXIC_WEIGHT if label else 1
+            gradient = 1 / (1 + np.exp(-np.clip(float(w.sum()), -500, 500))) - label
             z[at] += gradient - (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / ALPHA * w
             n[at] += gradient**2
     at = np.flatnonzero(np.abs(z[:-1]) > L1)

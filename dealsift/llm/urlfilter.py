@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from dealsift.session import ensure_checkpoint_dir
 
 BITS_PER_KEY = 8
 HASHES = 5
-# Largest cascade that is sent to the tasks; a longer list must be split.
-MOST_BYTES = 256 << 20
+# Bytes of the first level that one cascade may have. Keys of a longer list are dealt
+# to several cascades, and no task gets more than one.
+MOST_BYTES = 128 << 20
 
 # Words in host names of sites that corpora leave out, by kind of site. Only
 # whole words count, so names that happen to contain one are not affected.
@@ -108,16 +110,13 @@ def _bits_of(keys: DataFrame, level: int, n: int) -> np.ndarray:
 
 
 def build_cascade(keys: DataFrame) -> Cascade:
-    """From ``keys(key, listed)``, all keys of the corpus; repeated keys must
-    agree, null keys are left out. Raises ValueError when the list is too long
-    for one cascade."""
+    """From ``keys(key, listed)``, all keys of the corpus. A key counts as listed if
+    any of its rows says so; null keys are left out."""
     ensure_checkpoint_dir(keys.sparkSession)
-    keys = keys.where("key is not null").select(F.xxhash64("key").alias("hash"), "listed").distinct().checkpoint()
+    keys = keys.where("key is not null").groupBy(F.xxhash64("key").alias("hash")).agg(F.bool_or("listed").alias("listed")).checkpoint()
     levels: list[np.ndarray] = []
     inside, outside = keys.where("listed").select("hash"), keys.where("not listed").select("hash")
     while n := inside.count():
-        if (n * BITS_PER_KEY // 8 + sum(map(len, levels))) > MOST_BYTES:
-            raise ValueError(f"{n} keys do not fit into one cascade of {MOST_BYTES} bytes")
         levels.append(_bits_of(inside, len(levels), n))
         wrong = outside.where(_passes(F.col("hash"), levels[-1], len(levels) - 1)).checkpoint()
         inside, outside = wrong, inside
@@ -145,6 +144,20 @@ def is_listed(key: Column, cascade: Cascade) -> Column:
     return listed(F.xxhash64(key))
 
 
+def with_membership(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with a column ``listed``: whether their key is listed in
+    ``keys(key, listed)``, which holds all keys of the rows."""
+    ensure_checkpoint_dir(keys.sparkSession)
+    keys = keys.checkpoint()
+    parts = -(-keys.where("listed").count() * BITS_PER_KEY // 8 // MOST_BYTES) or 1
+    if parts == 1:
+        return rows.withColumn("listed", is_listed(F.col(key), build_cascade(keys)))
+    of = lambda name: F.pmod(F.xxhash64(name, F.lit("part")), F.lit(parts))
+    done = [rows.where(of(key) == i).withColumn("listed", is_listed(F.col(key), build_cascade(keys.where(of("key") == i))))
+            for i in range(parts)]
+    return reduce(DataFrame.unionByName, done)
+
+
 def unwanted_host(host: Column, words: dict[str, str] = UNWANTED_WORDS) -> Column:
     """Whether a part of the host name, between dots and hyphens, is unwanted."""
     return F.arrays_overlap(F.split(host, r"[.\-]"), F.array(*[F.lit(w) for kind in words.values() for w in kind.split()]))
@@ -165,10 +178,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], listed_hosts: DataFrame
     else:
         known = listed_hosts.select("host").distinct().withColumn("listed", F.lit(True))
         keys = hosts.join(known, "host", "left").select(F.col("host").alias("key"), F.coalesce("listed", F.lit(False)).alias("listed"))
-    cascade = build_cascade(keys)
     verdicts = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         verdicts = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(verdicts)
-    by_list = F.when(is_listed(F.col("host"), cascade), F.lit("block")).otherwise(F.lit("allow"))
-    return parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "verdict", F.coalesce(verdicts, by_list))
+    by_list = F.when(F.col("listed"), F.lit("block")).otherwise(F.lit("allow"))
+    return with_membership(parts, "host", keys).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).select(
+        "page_id", "host", "path", "rule", F.coalesce(verdicts, by_list).alias("verdict"))

@@ -30,13 +30,14 @@ STEP_WEIGHT = 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|textarea|select|svg|math|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|template|noscript|iframe|textarea|select|object|title|annotation|svg)\b(?!(?<=svg)[^>]*/>)[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？；：]")
 
@@ -54,12 +55,14 @@ MARKED = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that never hold the main text, and words in a class, id or role of
 # elements that hold none unless most of the page is inside them.
-NOT_CONTENT = frozenset("nav footer aside form menu dialog search button head".split())
+NOT_CONTENT = frozenset("nav footer aside menu dialog search button head".split())
 NOT_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that hold the main text only where a form is wrapped around a whole page.
+FORMS = frozenset(("form",))
 # Those that name what readers wrote, which can be longer than the main text.
 REPLY_WORDS = frozenset("comment comments disqus replies reply respond".split())
 # Share of a page's text in an element that is a frame of the page for sure.
@@ -101,11 +104,14 @@ def _words(names: list[str]) -> frozenset[str]:
 def _open(tag: str, attributes: str, stack: list[Element]) -> Element:
     dropped = tag in NOT_CONTENT or tag == "header" and not any(e.tag in MARKED for e in stack)
     if not attributes.strip():
-        return Element(tag, tag, dropped)
-    found = [(kind.lower(), value.strip("\"'")) for kind, value in _ATTRIBUTE.findall(attributes)]
+        return Element(tag, tag, dropped, FORMS & {tag})
+    every = [(kind.lower(), value.strip("\"'")) for kind, value in _ATTRIBUTE.findall(attributes)]
+    found = [(kind, value) for kind, value in every if kind in ("class", "id", "role") and value]
     names = " ".join(value for _, value in found)
     step = f"{tag}.{names}" if names else tag
-    dropped = dropped or bool(_HIDDEN.search(attributes))
+    dropped = dropped or any(
+        kind == "hidden" or kind == "aria-hidden" and value.lower() == "true" or kind == "style" and _INVISIBLE.search(value)
+        for kind, value in every)
     if tag in ("html", "body", "article", "main"):
         return Element(tag, step, dropped)
     named = _words([value for kind, value in found if kind != "id"]) & NOT_CONTENT_WORDS
@@ -114,7 +120,7 @@ def _open(tag: str, attributes: str, stack: list[Element]) -> Element:
     from_text = (tag in HEADINGS or tag == "section") and not own <= REPLY_WORDS
     if tag in HEADINGS and from_text:
         own = frozenset()
-    return Element(tag, step, dropped, named | own & NOT_CONTENT_WORDS, from_text and not named)
+    return Element(tag, step, dropped, named | own & NOT_CONTENT_WORDS | FORMS & {tag}, from_text and not named)
 
 
 def blocks(page: str, marked: list[tuple[Element, ...]] | None = None) -> Iterator[Block]:

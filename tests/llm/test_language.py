@@ -56,5 +56,9 @@ def test_texts_without_spaces_are_learned(spark):
     # Made-up stand-ins for languages written without spaces.
     german, english = "derunddiedasnichtistauchnureinwennman" * 3, "theandofthatwithfromhavethisnotbutwhen" * 3
     model = language.learn_languages(spark.createDataFrame([(german, "a"), (english, "b")], "text string, lang string"))
-    names, scores = language.classify(model, [german[5:90], english[5:90]])
+    names, scores, _ = language.classify(model, [german[5:90], english[5:90]])
     assert names == ["a", "b"] and min(scores) > 0.9
+
+
+def test_signs_are_no_letters():
+    assert [language.letters(w) for w in ("½", "²", "①x²", "d'Été", "_a1")] == ["", "", "x", "dété", "a"]

@@ -55,3 +55,14 @@ def test_same_seed_same_copies_and_empty_table(spark):
     assert first == second
     assert mixing.mix_sources(docs.limit(0)).collect() == []
     assert mixing.mix_sources(docs, {"elsewhere": 1}).collect() == []
+
+
+def test_columns_of_any_name_and_documents_without_ids(spark):
+    docs = spark.range(6000).select(
+        F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.when(F.col("id") < 5000, "a").otherwise("b").alias("source"),
+        F.lit(1).alias("_source"), F.lit(2).alias("copy"), F.lit(3).alias("a.b"), F.lit(4).alias("row"), F.lit(5).alias("sums"))
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 1})
+    assert mixed.columns == docs.columns
+    counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(abs(counts[x] - 3000) < 6 * math.sqrt(3000 * 3) for x in "ab")
+    assert mixed.select("`a.b`", "row").distinct().collect() == [(3, 4)]

@@ -37,3 +37,12 @@ def test_few_and_no_candidates(spark):
     got = [tuple(r) for r in nearest.top_k(vectors.where("vec_id = 0"), vectors).orderBy("rank").collect()]
     assert got == [(0, 1, 1, 11), (0, 2, 2, -7)]
     assert nearest.top_k(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_vectors_of_other_lengths_and_scores_beyond_double_precision(spark):
+    big = 2**30 - 1
+    rows = [(100, [big, big - 1]), (1, [big, big - 2]), (2, [big, big - 3]), (3, [1]), (200, [5]), (4, [2**40, 2**40]), (5, [0, 1])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = [tuple(r) for r in nearest.top_k(df.where("vec_id % 100 = 0"), df).orderBy("rank").collect()]
+    score = lambda v: big * v[0] + (big - 1) * v[1]
+    assert got == [(100, i, n, score(dict(rows)[n])) for i, n in enumerate((1, 2, 5), 1)]

@@ -60,3 +60,16 @@ def test_every_kind_of_unwanted_host_is_listed(spark):
     pages = spark.createDataFrame([(i, f"http://{h}/en/") for i, h in enumerate(unwanted + wanted)], "page_id long, url string")
     got = {r["host"]: r["verdict"] for r in urlfilter.judge_urls(pages, {}).collect()}
     assert got == dict.fromkeys(unwanted, "block") | dict.fromkeys(wanted, "allow")
+
+
+def test_keys_both_listed_and_not_are_listed(spark):
+    keys = spark.createDataFrame([("a", True), ("a", False), ("b", False)], "key string, listed boolean")
+    found = urlfilter.with_membership(spark.createDataFrame([("a",), ("b",)], "host string"), "host", keys)
+    assert dict(map(tuple, found.collect())) == {"a": True, "b": False}
+
+
+def test_long_lists_take_several_cascades(spark, monkeypatch):
+    monkeypatch.setattr(urlfilter, "MOST_BYTES", 1000)
+    keys = spark.range(6000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 3 == 0).alias("listed"))
+    found = urlfilter.with_membership(keys.select(F.col("key").alias("host")), "host", keys)
+    assert found.count() == 6000 and found.where(F.col("listed") != (F.col("host").cast("int") % 3 == 0)).count() == 0

@@ -57,3 +57,24 @@ def test_links_inside_the_text_are_kept():
 def test_pages_of_links_have_no_text():
     assert main_text(f"<body>{MENU * 3}</body>") == main_text(MENU) == main_text("<a href='/'>Home</a>") == ""
     assert main_text("Just text") == "Just text"
+
+
+def test_words_in_attribute_values_hide_nothing():
+    assert lines(f"<body><article data-title=\"Italy's most hidden villages\">{PARAGRAPHS}</article></body>") == []
+    assert main_text(f"<body><article data-title=\"most hidden\">{PARAGRAPHS}</article></body>") != ""
+    for hidden in ("hidden", "hidden=''", "aria-hidden=true", "style='color: red; display: none'"):
+        assert lines(f"<body><article>{PARAGRAPHS}<div {hidden}>Secret.</div></article></body>") == [], hidden
+
+
+def test_a_form_around_the_page_is_no_form():
+    form = "<form class='search'><p>Your name, please.</p><input></form>"
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        page = f"<body><form action='/'>{MENU}{start}<h1>Title</h1>{PARAGRAPHS}{end}</form></body>"
+        assert lines(page) == ["Title"]
+        assert main_text(page).count(LONG) == 6
+        assert lines(f"<body>{MENU}{start}<h1>Title</h1>{PARAGRAPHS}{end}{form}</body>") == ["Title"]
+
+
+def test_drawings_are_left_out_and_formulas_kept():
+    page = f"<article><p>One <svg/>two <svg class='x' />three <svg><text>drawn</text></svg>four</p>{PARAGRAPHS}<p>So <math><mi>x</mi></math> is small</p></article>"
+    assert lines(page) == ["One two three four", "So x is small"]
