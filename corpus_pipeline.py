@@ -15,11 +15,12 @@ from dealsift.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text, no letters, or
-    no language likelier than all others together."""
+    """Drop documents without a recognisable language: no text, no letters, no
+    language likelier than all others together, or a text unlike all languages that
+    the documents' labels name."""
     model = language.learn_languages(docs)
     found = language.language_of(F.col("text"), model)
-    return docs.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= 0.5))
+    return docs.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= 0.5) & found["likely"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,9 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = neardup.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates. Documents without a
+    doc_id are told apart by their texts, and any other of their group is kept
+    before them."""
+    row = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]).alias("row")
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.select(row, F.coalesce(F.col("doc_id").cast("long"), by_text).alias("key"))
+    groups = neardup.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
+    kept = keyed.join(dropped, "key", "left_anti")
+    named, nameless = kept.where("row.doc_id is not null"), kept.where("row.doc_id is null")
+    return named.select("row").unionByName(nameless.groupBy("key").agg(F.any_value("row").alias("row")).select("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
