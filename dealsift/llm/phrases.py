@@ -17,7 +17,6 @@ different words share one is about three in ten thousand.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsift.llm.wordstream import WordBlock, hash_words, mix, word_blocks
+from dealsift.llm.wordstream import hash_words, mix
 from dealsift.session import ensure_checkpoint_dir
 
 LONGEST = 5
@@ -37,31 +36,65 @@ BITMAP_BITS = 27
 # Parts of a language ranked by tasks of their own before the last ranking.
 RANKED_PARTS = 64
 
-_TOKENS = re.compile(r"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
-_BREAKS = ".,;:!?\n\x0b\x0c\r"
+# Bytes of text gathered before their words are counted; a longer text stands alone.
+BLOCK_BYTES = 4 << 20
+
 _BITMAP_PART = 1 << 15
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def tokens(text: str) -> list[str]:
-    """Words and breaks between pieces, with a break at the end; A-Z in lower case."""
-    return [*_TOKENS.findall(text.encode().lower().decode()), "\n"]
-
-
-class Tokens:
-    """The tokens of a block of texts: ``word`` (hash, 0 for a break), ``lang``
-    (number in ``langs``) and ``spot``, which stands for the word in its language."""
-
-    def __init__(self, block: WordBlock, langs: list[str]):
-        names = sorted(set(langs))
-        self.langs, self.block = names, block
-        number = {name: i for i, name in enumerate(names)}
-        self.lang = np.repeat([number[x] for x in langs], np.diff(block.starts))
-        is_word = np.fromiter((w[0] not in _BREAKS for w in block.words), bool, len(block.words))
-        self.word = np.where(is_word, hash_words(block.words) | np.uint64(1), np.uint64(0))[block.ids]
-        self.lang_hash = hash_words(names)[self.lang] if names else np.empty(0, np.uint64)
+# For the hash of a word: a number for each byte, and what each further place multiplies it by.
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _STEPS[1])
+_PLACE = 0x9E3779B97F4A7C15
+_BREAKS, _SPACES = (np.isin(np.arange(256), list(x)) for x in (b".,;:!?\n\x0b\x0c\r", b" \t"))
+
+
+def first_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct key stands, and how often the key occurs. Keys are
+    sorted by their leading bits, with the place in the others; the few that differ
+    only there may come in several parts, which add up."""
+    bits = np.uint64(len(keys).bit_length())
+    place = np.arange(len(keys), dtype=np.uint64)
+    order = (np.sort(keys >> bits << bits | place) & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+    return order[starts], np.diff(np.append(starts, len(keys)))
+
+
+class Words:
+    """The words of some texts, A-Z in lower case: ``word`` (hash), ``lang`` (number in
+    ``langs``), ``spot``, which stands for the word in its language, and ``joined``,
+    whether the next word belongs to the same piece of text."""
+
+    def __init__(self, texts: list[bytes], langs: list[str]):
+        self.text = b"\n".join(texts).lower() + b"\n"
+        data = np.frombuffer(self.text, np.uint8)
+        breaks = _BREAKS[data]
+        inside = np.concatenate(([False], ~(breaks | _SPACES[data])))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self.start, self.end = edges[::2], edges[1::2]
+        self.word = self._hashes(data)
+        piece = np.cumsum(breaks, dtype=np.int64)[self.start]
+        self.joined = piece[1:] == piece[:-1]
+        self.langs = sorted(set(langs))
+        number = {name: i for i, name in enumerate(self.langs)}
+        text_ends = np.cumsum([len(x) + 1 for x in texts])
+        self.lang = np.array([number[x] for x in langs])[np.searchsorted(text_ends, self.start, "right")]
+        self.lang_hash = hash_words(self.langs)[self.lang]
         self.spot = mix(self.word + self.lang_hash * _STEPS[2])
 
+    def _hashes(self, data: np.ndarray) -> np.ndarray:
+        """Each word's sum of its bytes' numbers times powers of ``_PLACE``: taken from
+        running sums over the whole text, and divided by the power at its start."""
+        sums = np.full(len(data), _PLACE, np.uint64)
+        np.multiply.accumulate(sums, out=sums)
+        sums *= _BYTES[data]
+        np.add.accumulate(sums, out=sums)
+        own = sums[self.end - 1] - np.where(self.start > 0, sums[self.start - 1], np.uint64(0))
+        back = np.full(len(data), pow(_PLACE, -1, 1 << 64), np.uint64)
+        np.multiply.accumulate(back, out=back)
+        return mix(own * back[self.start]) | np.uint64(1)
+
     def pairs(self) -> np.ndarray:
         """What stands for each word and the next in their language."""
         return mix(self.word[:-1] * _STEPS[0] + self.word[1:] * _STEPS[1] + self.lang_hash[:-1])
@@ -86,41 +119,46 @@ def bitmap_of(keys: DataFrame) -> np.ndarray:
     return out
 
 
-def _over_tokens(documents: DataFrame, rows: Callable[[Tokens], dict], schema: str) -> DataFrame:
+def _over_words(documents: DataFrame, rows: Callable[[Words], dict], schema: str) -> DataFrame:
     """The rows that a function makes of each block of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, done = batch["lang"].to_pylist(), 0
-            for block in word_blocks((x.as_py() for x in batch["text"]), tokens):
-                yield pa.record_batch(rows(Tokens(block, langs[done:done + len(block)])))
-                done += len(block)
+            texts, langs, size = [], [], 0
+            for text, lang in zip(batch["text"].cast(pa.binary()), batch["lang"]):
+                texts.append(text.as_py())
+                langs.append(lang.as_py())
+                size += len(texts[-1])
+                if size >= BLOCK_BYTES:
+                    yield pa.record_batch(rows(Words(texts, langs)))
+                    texts, langs, size = [], [], 0
+            if texts:
+                yield pa.record_batch(rows(Words(texts, langs)))
 
     return documents.mapInArrow(run, schema)
 
 
-def _word_counts(t: Tokens) -> dict:
-    own = t.lang * np.int64(len(t.block.words)) + t.block.ids
-    own, first, n = np.unique(own[t.word > 0], return_index=True, return_counts=True)
-    at = np.flatnonzero(t.word)[first]
+def _word_counts(t: Words) -> dict:
+    at, n = first_of_each(t.spot)
+    spelled = [t.text[i:j] for i, j in zip(t.start[at].tolist(), t.end[at].tolist())]
     return {"lang": pa.array([t.langs[i] for i in t.lang[at]], pa.string()),
-            "word": pa.array([t.block.words[i] for i in t.block.ids[at]], pa.string()),
+            "word": pa.array(spelled, pa.binary()).cast(pa.string()),
             "hash": t.word[at].view(np.int64), "key": t.spot[at].view(np.int64), "n": n}
 
 
-def _pair_counts(words: np.ndarray) -> Callable[[Tokens], dict]:
-    def rows(t: Tokens) -> dict:
-        often = (t.word > 0) & marked(words, t.spot)
-        key, n = np.unique(t.pairs()[often[:-1] & often[1:]], return_counts=True)
+def _pair_counts(words: np.ndarray) -> Callable[[Words], dict]:
+    def rows(t: Words) -> dict:
+        often = marked(words, t.spot)
+        key, n = np.unique(t.pairs()[t.joined & often[:-1] & often[1:]], return_counts=True)
         return {"key": key.view(np.int64), "n": n}
 
     return rows
 
 
-def _windows(words: np.ndarray, pairs: np.ndarray) -> Callable[[Tokens], dict]:
-    def rows(t: Tokens) -> dict:
-        often = (t.word > 0) & marked(words, t.spot)
-        joined = often[:-1] & often[1:] & marked(pairs, t.pairs())
+def _windows(words: np.ndarray, pairs: np.ndarray) -> Callable[[Words], dict]:
+    def rows(t: Words) -> dict:
+        often = marked(words, t.spot)
+        joined = t.joined & often[:-1] & often[1:] & marked(pairs, t.pairs())
         start = np.flatnonzero(joined)
         window = np.zeros((len(start), LONGEST), np.uint64)
         window[:, 0], window[:, 1] = t.word[start], t.word[start + 1]
@@ -132,7 +170,7 @@ def _windows(words: np.ndarray, pairs: np.ndarray) -> Callable[[Tokens], dict]:
         whole = t.lang_hash[start]
         for k in range(LONGEST):
             whole = mix(whole * _STEPS[0] + window[:, k])
-        _, first, n = np.unique(whole, return_index=True, return_counts=True)
+        first, n = first_of_each(whole)
         return {"lang": pa.array([t.langs[i] for i in t.lang[start[first]]], pa.string()),
                 **{f"w{k + 1}": window[first, k].view(np.int64) for k in range(LONGEST)}, "n": n}
 
@@ -179,15 +217,15 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), "text").where(
         "text is not null")
-    words = _over_tokens(texts, _word_counts, "lang string, word string, hash long, key long, n long").groupBy(
+    words = _over_words(texts, _word_counts, "lang string, word string, hash long, key long, n long").groupBy(
         "lang", "word", "hash", "key").agg(F.sum("n").alias("n")).checkpoint()
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= FEWEST).checkpoint()
     word_map = bitmap_of(words)
-    pairs = _over_tokens(texts, _pair_counts(word_map), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    pairs = _over_words(texts, _pair_counts(word_map), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     pair_map = bitmap_of(pairs.where(F.col("n") >= FEWEST))
     columns = ", ".join(f"w{k} long" for k in range(1, LONGEST + 1))
-    phrases = phrase_counts(_over_tokens(texts, _windows(word_map, pair_map), f"lang string, {columns}, n long")).checkpoint()
+    phrases = phrase_counts(_over_words(texts, _windows(word_map, pair_map), f"lang string, {columns}, n long")).checkpoint()
 
     # A longer phrase always at hand makes one a single word shorter so, too.
     size = F.size("words")
