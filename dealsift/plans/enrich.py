@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,41 @@ def run_backfill_job(spark: SparkSession, places: DataFrame, dest_path: str, run
     table.store(replaced={"rows": others.unionByName(sinks.conform(found, ENRICHED_SCHEMA))}, buckets=touched)
 
 
+def run_repair_job(spark: SparkSession, deals: DataFrame, places: DataFrame, dest_path: str,
+                   run_ts: dt.datetime) -> tuple[int, int]:
+    """Make the stored table hold every deal with a positive id as often as ``deals``
+    does, after batches were lost or stored twice. Returns the numbers of rows added
+    and deleted; a second repair adds and deletes nothing.
+
+    Only missing deals are looked up, with ``run_ts`` as ``cleaned_at``, and only
+    buckets with a difference are written. Of surplus copies the latest go. Copies
+    are counted before the shuffle, so a deal repeated very often is one row there."""
+    ensure_checkpoint_dir(spark)
+    table = stored_deals(spark, dest_path)
+    stored = table.read()
+    if stored is None:
+        return run_enrich_job(spark, deals, places, dest_path, run_ts), 0
+    counted = incremental_scan(deals, 0).select(*DEAL_COLUMNS, F.lit(1).alias("one")).unionByName(
+        stored.select(*DEAL_COLUMNS, F.lit(-1).alias("one")))
+    balance = counted.groupBy(*DEAL_COLUMNS).agg(F.sum("one").alias("missing")).where("missing != 0").checkpoint()
+    added, deleted = balance.agg(F.coalesce(F.sum(F.greatest("missing", F.lit(0))), F.lit(0)),
+                                 F.coalesce(F.sum(F.greatest(-F.col("missing"), F.lit(0))), F.lit(0))).first()
+    touched = table.buckets_of(balance)
+    if not touched:
+        return 0, 0
+    times = lambda rows, n: rows.where(n > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), n)))
+    found = enriched(times(balance, F.col("missing")), places, F.lit(run_ts).cast("timestamp"))
+
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in DEAL_COLUMNS]
+    old = table.read(buckets=touched).groupBy(*ENRICHED_COLUMNS).agg(F.count(F.lit(1)).alias("n")).alias("old").join(
+        balance.where("missing < 0").alias("new"), same, "left").select("old.*", F.coalesce(-F.col("missing"), F.lit(0)).alias("surplus"))
+    latest = Window.partitionBy(*DEAL_COLUMNS).orderBy(F.desc("cleaned_at"), *enrich.PLACE_COLUMNS)
+    up_to_here = F.sum("n").over(latest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = times(old.withColumn("left", F.least("n", up_to_here - F.col("surplus"))), F.col("left"))
+    table.store(replaced={"rows": kept.select(*ENRICHED_COLUMNS).unionByName(sinks.conform(found, ENRICHED_SCHEMA))}, buckets=touched)
+    return added, deleted
+
+
 def deal_catalog(deals: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
     """Enriched ``deals`` -> one row per place that has any: the directory's data of
     the place, the cities, labels and promotion types of its deals, and their counts.
