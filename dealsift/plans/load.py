@@ -12,6 +12,7 @@ from dealsift import vocab
 from dealsift.functions import scores as S
 from dealsift.functions.text import norm_text
 from dealsift.operators import conform
+from dealsift.operators.inventory import field_inventory
 from dealsift.plans.harvest import run_harvest_job
 from dealsift.session import ensure_checkpoint_dir, fresh_dir
 from dealsift.sources import sinks
@@ -44,6 +45,11 @@ def feed_type_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.type_rejects(conform.scan_status(Tables(spark, tables_dir).feed_lines))
 
 
+def feed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and JSON type in the feed, to notice new, vanished or retyped ones."""
+    return field_inventory(conform.scan_status(Tables(spark, tables_dir).feed_lines))
+
+
 def load_deal_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows of the feed, conformed to the deals_raw schema."""
     accepted, _ = conform.load_lines(Tables(spark, tables_dir).feed_lines)
