@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dealsift.session import ensure_checkpoint_dir
 
 
-def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: list[Column], name: str, totals: dict[str, str] | None = None) -> DataFrame:
     """``rows`` with a column ``name`` that counts 1, 2, ... in the given order.
+    ``totals`` maps names of further columns to those whose running totals they get.
 
     Rows are sorted by range and stored once. Each row's place within its
     partition is then added to the number of rows in the partitions before; only
@@ -21,8 +22,10 @@ def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     within = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return (
-        placed.withColumn("_part", part).join(starts, "_part")
-        .withColumn(name, F.col("_start") + within + 1)
-        .drop("_at", "_part", "_start")
-    )
+    out = placed.withColumn("_part", part).join(starts, "_part").withColumn(name, F.col("_start") + within + 1)
+    if totals:
+        sums = placed.groupBy(part.alias("_part")).agg(*[F.sum(c).alias(f"_{t}") for t, c in totals.items()])
+        sums = sums.select("_part", *[F.coalesce(F.sum(f"_{t}").over(before), F.lit(0)).alias(f"_{t}") for t in totals])
+        up_to_here = Window.partitionBy("_part").orderBy("_at")
+        out = out.join(sums, "_part").withColumns({t: F.col(f"_{t}") + F.sum(c).over(up_to_here) for t, c in totals.items()})
+    return out.drop("_at", "_part", "_start", *[f"_{t}" for t in totals or ()])

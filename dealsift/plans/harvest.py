@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealsift import vocab
 from dealsift.functions.text import html_text, html_title
 from dealsift.functions.timefmt import iso_text, json_line
 from dealsift.operators import discover, extract, harvest
+from dealsift.operators.coverage import greedy_cover
 from dealsift.operators.harvest import HarvestParams
 from dealsift.operators.ordering import numbered
 from dealsift.sources.ndjson import write_ndjson_files
@@ -311,3 +313,14 @@ def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive fetches of a post whose title or visible text changed."""
     return extract.refetch_changes(Tables(spark, tables_dir).blog_pages)
 
+
+def search_query_coverage(spark: SparkSession, tables_dir: str, site: str = vocab.SITE) -> DataFrame:
+    """The search queries in the order in which each adds the most new usable posts,
+    so that a budget of b queries is best spent on the first b."""
+    t = Tables(spark, tables_dir)
+    hits = discover.pagination_cutoff(t.search_results).select("query", F.explode("items.link").alias("url")).where(
+        F.col("url").contains(site)).distinct()
+    titled = extract.latest_fetches(t.blog_pages, title=html_title(F.col("html"))).where(F.col("title").contains(vocab.TITLE_TOKEN))
+    posts = hits.join(titled, "url", "left_semi").select(F.col("query").alias("name"), F.col("url").alias("member"))
+    found = greedy_cover(t.search_results.select(F.col("query").alias("name")), posts)
+    return found.withColumnsRenamed({"name": "query", "n_members": "n_posts"})
