@@ -81,6 +81,15 @@ UPSERT_COLUMNS = [
 ]
 
 
+def newest_records(rows: DataFrame) -> DataFrame:
+    """One row per key: its newest record, with the sum of ``n_versions``."""
+    order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "file_name", "line_no")
+    rest = [c for c in [*UPSERT_COLUMNS, "rules"] if c not in UPSERT_KEYS]
+    return rows.groupBy(*UPSERT_KEYS).agg(
+        F.max_by(F.struct(*rest), order).alias("newest"), F.sum("n_versions").alias("n_versions")
+    ).select(*UPSERT_KEYS, "newest.*", "n_versions")
+
+
 def merge_records(batch: DataFrame, path: str) -> None:
     """Merge loaded records into the table at ``path``, keyed by (city_key,
     source_url). The newest fetch of a key wins (NULL oldest; ties: greater
@@ -107,12 +116,7 @@ def merge_records(batch: DataFrame, path: str) -> None:
     rows = fresh.withColumn("n_versions", F.lit(1).cast("long"))
     if known is not None:
         rows = rows.unionByName(table.read("rows", touched))
-    order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "file_name", "line_no")
-    rest = [c for c in columns if c not in UPSERT_KEYS]
-    current = rows.groupBy(*UPSERT_KEYS).agg(
-        F.max_by(F.struct(*rest), order).alias("newest"), F.sum("n_versions").alias("n_versions")
-    ).select(*UPSERT_KEYS, "newest.*", "n_versions")
-    table.store(added={"records": fresh.select(*ids)}, replaced={"rows": current}, buckets=touched)
+    table.store(added={"records": fresh.select(*ids)}, replaced={"rows": newest_records(rows)}, buckets=touched)
 
 
 def merged_records(spark: SparkSession, path: str) -> DataFrame:
