@@ -9,7 +9,7 @@ then confirms. Names and texts both stay distributed, so either may grow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsift.functions.text import bind
@@ -47,3 +47,21 @@ def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
         .select("doc", "name")
     )
     return found.join(texts, "doc").where(F.col("text").contains(F.col("name"))).select("doc", "name")
+
+
+def find_outer_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """As :func:`find_names`, but a name only counts where it is not part of a longer
+    one: a text with 'Sun Cafe' holds 'Sun' only if that also stands elsewhere."""
+    found = find_names(texts, names).join(texts.select("doc", "text"), "doc")
+    # A cut before every occurrence, overlapping ones included.
+    quoted = F.concat(F.lit(r"(?=\Q"), F.replace("name", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E)"))
+    pieces = found.select(
+        "doc", "name", F.startswith("text", "name").alias("at_start"),
+        F.posexplode(F.transform(F.split("text", quoted), F.length)).alias("piece", "size"))
+    before = Window.partitionBy("doc", "name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    places = pieces.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))).where(
+        (F.col("piece") > 0) | F.col("at_start")).withColumn("end", F.col("start") + F.length("name"))
+    # In this order, everything that a name may be part of comes before it.
+    around = Window.partitionBy("doc").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    outer = places.withColumn("reach", F.coalesce(F.max("end").over(around), F.lit(0))).where(F.col("end") > F.col("reach"))
+    return outer.select("doc", "name").distinct()

@@ -212,9 +212,10 @@ def run_repair_job(spark: SparkSession, deals: DataFrame, places: DataFrame, des
     return added, deleted
 
 
-def deal_catalog(deals: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
-    """Enriched ``deals`` -> one row per place that has any: the directory's data of
-    the place, the cities, labels and promotion types of its deals, and their counts.
+def catalog_rows(deals: DataFrame, places: DataFrame, *facts: Column) -> DataFrame:
+    """One row per place that has any of ``deals``: the directory's data of the place,
+    the cities (``city_key``), labels and promotion types of its deals, and the given
+    ``facts``, aggregates over them.
 
     Labels of a set travel as bits of one number, so that tasks combine them before
     the shuffle; lists keep the order of the taxonomies."""
@@ -225,24 +226,31 @@ def deal_catalog(deals: DataFrame, places: DataFrame, cities: DataFrame) -> Data
     def names_of(bits: Column, names: list[str]) -> Column:
         return F.array_compact(F.array(*[F.when(bits.bitwiseAND(F.lit(1 << i)) != 0, F.lit(name)) for i, name in enumerate(names)]))
 
-    dim, _ = city_dimension(cities)
     text = classify.restaurant_text()
     cuisines = [c for c in vocab.CUISINES if c != vocab.CUISINE_FALLBACK]
-    promo = classify.promo_match(F.col("description"), F.col("promo_type"))["promo_type"]
-    labelled = attach_city(deals.where(F.col("place_id").isNotNull()), dim).select(
-        "place_id", "city_key", "id", "source_url", "loaded_at",
-        bits(F.array_remove(F.array(classify.cuisine_label(text)), vocab.CUISINE_FALLBACK), cuisines).alias("cuisine"),
-        bits(classify.venue_labels(text), vocab.VENUES).alias("venues"),
-        bits(F.array_compact(F.array(promo)), vocab.PROMOTIONS).alias("promos"))
+    labelled = deals.where(F.col("place_id").isNotNull()).withColumns({
+        "cuisine": bits(F.array_remove(F.array(classify.cuisine_label(text)), vocab.CUISINE_FALLBACK), cuisines),
+        "venues": bits(classify.venue_labels(text), vocab.VENUES),
+        "promos": bits(F.array_compact(F.array("promo_type")), vocab.PROMOTIONS)})
     per_place = labelled.groupBy("place_id").agg(
         F.array_sort(F.collect_set("city_key")).alias("city_keys"), F.bit_or("cuisine").alias("cuisine"),
-        F.bit_or("venues").alias("venues"), F.bit_or("promos").alias("promos"),
-        F.countDistinct("id").alias("n_deals"), F.countDistinct("source_url").alias("n_posts"), F.max("loaded_at").alias("last_deal_at"))
+        F.bit_or("venues").alias("venues"), F.bit_or("promos").alias("promos"), *facts)
+    labels = ("place_id", "city_keys", "cuisine", "venues", "promos")
     return per_place.join(places, "place_id").select(
         "place_id", "name", "formatted_address", "lat", "lng", "rating", "user_ratings_total", "city_keys",
         F.coalesce(F.get(names_of(F.col("cuisine"), cuisines), 0), F.lit(vocab.CUISINE_FALLBACK)).alias("cuisine_category"),
         names_of(F.col("venues"), vocab.VENUES).alias("restaurant_category"),
-        names_of(F.col("promos"), vocab.PROMOTIONS).alias("promo_types"), "n_deals", "n_posts", "last_deal_at")
+        names_of(F.col("promos"), vocab.PROMOTIONS).alias("promo_types"), *[c for c in per_place.columns if c not in labels])
+
+
+def deal_catalog(deals: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
+    """The catalogue of places with enriched ``deals``, with counts of their deals and
+    posts and the time of the last."""
+    dim, _ = city_dimension(cities)
+    promo = classify.promo_match(F.col("description"), F.col("promo_type"))["promo_type"]
+    return catalog_rows(
+        attach_city(deals, dim).withColumn("promo_type", promo), places, F.countDistinct("id").alias("n_deals"),
+        F.countDistinct("source_url").alias("n_posts"), F.max("loaded_at").alias("last_deal_at"))
 
 
 def run_catalog_job(deals: DataFrame, places: DataFrame, cities: DataFrame, path: str) -> DataFrame:
