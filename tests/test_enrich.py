@@ -125,6 +125,55 @@ def test_top_place_matches_brute_force(spark, sf001, odd, which):
         assert (r["place_id"], r["city_ok"], r["n_candidates"]) == exp[(r["term"], r["term_source"], r["city_name"])]
 
 
+PLACES = "place_id string, name string, formatted_address string, user_ratings_total long"
+
+
+@pytest.mark.parametrize("limit", [200_000, 0])
+def test_top_place_for_any_spelling_of_a_city(spark, monkeypatch, limit):
+    monkeypatch.setattr(enrich, "BROADCAST_ROW_LIMIT", limit)
+    cities = [None, "", " ", "北", "台北", "臺北　", "台北市信義區松仁路一段", "新北", "台北台北"]
+    titles = ["小明火鍋 台北", "明火", "x"]
+    keys = [("小明火鍋", "brand", c) for c in cities] + [(t, "title", c) for t in titles for c in cities] + [(" ", "brand", "台北")]
+    addresses = [None, "", " ", "臺北市信義區", "新北市", "高雄市台北路", "台北台北", "北"]
+    places = [(f"p{i}{j}", name, a, [None, 0, 7, 7][(i + j) % 4]) for i, a in enumerate(addresses)
+              for j, name in enumerate(["小明火鍋", "明火 ", "火鍋", " ", None])]
+    got = enrich.top_places(spark.createDataFrame(keys * 2, "term string, term_source string, city_name string"),
+                            spark.createDataFrame(places, PLACES)).collect()
+    want = _brute_top(keys, [dict(zip(["place_id", "name", "formatted_address", "user_ratings_total"], p)) for p in places])
+    assert len(got) == len(want)
+    assert {tuple(r[:3]): tuple(r[3:]) for r in got} == want
+
+
+def _most_rows(df):
+    """The most rows that one step of the plan has made, once ``df`` was collected."""
+    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        made = node.metrics().get("numOutputRows")
+        most = max(most, made.get().value() if made.isDefined() else 0)
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_a_chain_is_not_paired_with_every_city(spark):
+    """200 cities and 500 branches would make 100,000 pairs."""
+    keys = spark.range(200).select(F.lit("阿明火鍋").alias("term"), F.lit("brand").alias("term_source"),
+                                   F.concat(F.lit("城"), F.col("id") + 100).alias("city_name"))
+    places = spark.range(500).select(F.concat(F.lit("p"), F.col("id") + 100).alias("place_id"), F.lit("阿明火鍋").alias("name"),
+                                     F.concat(F.lit("城"), F.col("id") % 200 + 100, F.lit("路1號")).alias("formatted_address"),
+                                     F.col("id").alias("user_ratings_total"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        best = enrich.top_places(keys, places)
+        rows = {r["city_name"]: r for r in best.collect()}
+        most = _most_rows(best)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(rows) == 200 and all(r["city_ok"] and r["n_candidates"] == 500 for r in rows.values())
+    assert rows["城100"]["place_id"] == "p500" and rows["城299"]["place_id"] == "p499"
+    assert 500 <= most <= 10_000
+
+
 def test_enrich_keeps_every_row(spark, odd):
     deals = spark.read.parquet(f"{odd}/deals.parquet")
     out = plans.enrich_deals_from_replies(spark, odd)
