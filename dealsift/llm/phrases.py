@@ -1,15 +1,13 @@
 """Phrases whose words stand together more often than chance would have it.
 
-At each word a window opens that holds it and the next four words. Only whole
-windows are counted, padded where a piece of text ends; ROLLUP then sums them by
-ever shorter beginnings, and every phrase of two to five words is the beginning of
-exactly one window for each of its occurrences. No n-gram is counted by itself.
+A frequent phrase consists of two frequent phrases that are one word shorter. One pass
+over the texts for each length finds out which phrases may be frequent: it only looks at
+those whose two shorter parts may be. The last pass counts the phrases that are left,
+so what leaves the tasks is little next to the texts.
 
-A frequent phrase consists of frequent pairs of words, and these of frequent words.
-Windows therefore end before the first pair that is too rare, which leaves few
-different windows. Which words and pairs are frequent is counted over all texts and
-told to the tasks by bitmaps of a fixed size. A bitmap may take a rare one for
-frequent, which costs some work but changes no result.
+Which phrases may be frequent is told to the tasks by a bitmap of a fixed size, made from
+counters that phrases share by their hash. A rare phrase may be taken for a frequent one,
+which costs some work but changes no result; none is missed.
 
 Words are compared by 64-bit hashes. The chance that any two of 100 million
 different words share one is about three in ten thousand.
@@ -31,7 +29,7 @@ LONGEST = 5
 FEWEST = 100
 TOP = 2000
 UNDETERMINED = "und"
-# Each bitmap has 2 ** BITMAP_BITS bits, 16 MiB.
+# The bitmap has 2 ** BITMAP_BITS bits, 16 MiB.
 BITMAP_BITS = 27
 # Parts of a language ranked by tasks of their own before the last ranking.
 RANKED_PARTS = 64
@@ -39,7 +37,8 @@ RANKED_PARTS = 64
 # Bytes of text gathered before their words are counted; a longer text stands alone.
 BLOCK_BYTES = 4 << 20
 
-_BITMAP_PART = 1 << 15
+# Counters that are summed together; a place among them fits 16 bits.
+_PART_BITS = 16
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -95,30 +94,30 @@ class Words:
         np.multiply.accumulate(back, out=back)
         return mix(own * back[self.start]) | np.uint64(1)
 
-    def pairs(self) -> np.ndarray:
-        """What stands for each word and the next in their language."""
-        return mix(self.word[:-1] * _STEPS[0] + self.word[1:] * _STEPS[1] + self.lang_hash[:-1])
+    def phrases(self, frequent: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length up to ``longest``, where the phrases start whose two shorter
+        parts are marked in the bitmap ``frequent``, and what stands for each phrase in its
+        language."""
+        start, key = np.arange(len(self.word)), self.spot
+        for size in range(1, longest + 1):
+            if size > 1:
+                good = marked(frequent, key)
+                start, key = start[good], key[good]
+                follows = np.zeros(len(self.word) + 1, bool)
+                follows[start] = True
+                follows[1:-1] &= self.joined
+                whole = follows[start + 1]
+                start, key = start[whole], key[whole]
+                key = mix(key * _STEPS[0] + self.word[start + size - 1])
+            yield start, key
 
 
 def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which keys a bitmap made by :func:`bitmap_of` marks."""
+    """Which keys a bitmap marks by their leading ``BITMAP_BITS`` bits."""
     spots = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
     return bitmap[spots >> 3] >> (spots & 7).astype(np.uint8) & 1 > 0
 
 
-def bitmap_of(keys: DataFrame) -> np.ndarray:
-    """The leading ``BITMAP_BITS`` bits of every ``key``, marked in a bitmap. Its
-    parts are made by tasks; the driver joins 4,096 of them at most."""
-    spot = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
-    parts = keys.select(F.floor(spot / _BITMAP_PART).alias("part"), (spot % _BITMAP_PART).alias("bit")).groupBy("part").agg(
-        F.bitmap_construct_agg("bit").alias("bits"))
-    out = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    for row in parts.collect():
-        start = row["part"] * _BITMAP_PART // 8
-        out[start:start + _BITMAP_PART // 8] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def _over_words(documents: DataFrame, rows: Callable[[Words], dict], schema: str) -> DataFrame:
     """The rows that a function makes of each block of texts."""
 
@@ -138,53 +137,59 @@ def _over_words(documents: DataFrame, rows: Callable[[Words], dict], schema: str
     return documents.mapInArrow(run, schema)
 
 
-def _word_counts(t: Words) -> dict:
-    at, n = first_of_each(t.spot)
-    spelled = [t.text[i:j] for i, j in zip(t.start[at].tolist(), t.end[at].tolist())]
-    return {"lang": pa.array([t.langs[i] for i in t.lang[at]], pa.string()),
-            "word": pa.array(spelled, pa.binary()).cast(pa.string()),
-            "hash": t.word[at].view(np.int64), "key": t.spot[at].view(np.int64), "n": n}
+def _counters(frequent: np.ndarray, size: int, enough: int) -> Callable[[Words], dict]:
+    """The counters of a block's phrases of ``size`` words, up to ``enough``: a row for
+    each part of the bitmap, with places and counts as 16-bit numbers."""
 
-
-def _pair_counts(words: np.ndarray) -> Callable[[Words], dict]:
     def rows(t: Words) -> dict:
-        often = marked(words, t.spot)
-        key, n = np.unique(t.pairs()[t.joined & often[:-1] & often[1:]], return_counts=True)
-        return {"key": key.view(np.int64), "n": n}
+        *_, (_, key) = t.phrases(frequent, size)
+        spot, n = np.unique((key >> np.uint64(64 - BITMAP_BITS)).astype(np.uint32), return_counts=True)
+        part, first = np.unique(spot >> _PART_BITS, return_index=True)
+        edges = pa.py_buffer((2 * np.append(first, len(spot))).astype(np.int32))
+        packed = lambda x: pa.Array.from_buffers(pa.binary(), len(part), [None, edges, pa.py_buffer(x.astype(np.uint16))])
+        return {"part": part.astype(np.int32), "places": packed(spot & ((1 << _PART_BITS) - 1)), "counts": packed(np.minimum(n, enough))}
 
     return rows
 
 
-def _windows(words: np.ndarray, pairs: np.ndarray) -> Callable[[Words], dict]:
-    def rows(t: Words) -> dict:
-        often = marked(words, t.spot)
-        joined = t.joined & often[:-1] & often[1:] & marked(pairs, t.pairs())
-        start = np.flatnonzero(joined)
-        window = np.zeros((len(start), LONGEST), np.uint64)
-        window[:, 0], window[:, 1] = t.word[start], t.word[start + 1]
-        joined = np.append(joined, np.zeros(LONGEST, bool))
-        more = np.ones(len(start), bool)
-        for k in range(2, LONGEST):
-            more &= joined[start + k - 1]
-            window[more, k] = t.word[start[more] + k]
-        whole = t.lang_hash[start]
-        for k in range(LONGEST):
-            whole = mix(whole * _STEPS[0] + window[:, k])
-        first, n = first_of_each(whole)
-        return {"lang": pa.array([t.langs[i] for i in t.lang[start[first]]], pa.string()),
-                **{f"w{k + 1}": window[first, k].view(np.int64) for k in range(LONGEST)}, "n": n}
+def maybe_frequent(texts: DataFrame, enough: int) -> np.ndarray:
+    """A bitmap that marks every phrase with at least ``enough`` occurrences in
+    ``texts(lang, text)``, and few others. Tasks sum the counters and make its parts;
+    the driver joins 2,048 of them at most for each length."""
 
-    return rows
+    def bits(part: pa.Table) -> pa.Table:
+        places, counts = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint16) for c in ("places", "counts"))
+        full = np.bincount(places, counts, 1 << _PART_BITS) >= enough
+        return pa.table({"part": part["part"][:1], "bits": [np.packbits(full, bitorder="little").tobytes()]}).slice(0, int(full.any()))
 
+    out = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    width = 1 << (_PART_BITS - 3)
+    for size in range(1, LONGEST + 1):
+        counters = _over_words(texts, _counters(out, size, enough), "part int, places binary, counts binary")
+        for row in counters.groupBy("part").applyInArrow(bits, "part int, bits binary").collect():
+            out[row["part"] * width:(row["part"] + 1) * width] |= np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def _phrase_counts(frequent: np.ndarray) -> Callable[[Words], dict]:
+    """A block's phrases that the bitmap marks, with 0 after the last word, and how often
+    they occur. A single word is spelled out; no word at all stands for every word."""
 
-def phrase_counts(windows: DataFrame) -> DataFrame:
-    """``windows(lang, w1 ... w5, n)``, with 0 after the last word, -> ``lang``,
-    ``words`` (list of hashes) and ``n`` of every frequent phrase of two or more words."""
-    later = [f"w{k}" for k in range(3, LONGEST + 1)]
-    sums = windows.select(F.struct("lang", "w1", "w2").alias("start"), *later, "n").rollup("start", *later).agg(
-        F.sum("n").alias("n")).where((F.col("n") >= FEWEST) & F.col("start").isNotNull())
-    words = F.array_compact(F.array("start.w1", "start.w2", *later))
-    return sums.select("start.lang", words.alias("words"), "n").where(~F.array_contains("words", 0))
+    def rows(t: Words) -> dict:
+        _, at, n = np.unique(t.lang, return_index=True, return_counts=True)
+        found = [(at, np.zeros(len(at), np.int64), n)]
+        for size, (start, key) in enumerate(t.phrases(frequent, LONGEST), 1):
+            good = marked(frequent, key)
+            at, n = first_of_each(key[good])
+            found.append((start[good][at], np.full(len(at), size), n))
+        at, size, n = map(np.concatenate, zip(*found))
+        word = np.append(t.word, np.zeros(LONGEST, np.uint64))
+        spelled = [t.text[i:j] if k == 1 else None for i, j, k in zip(t.start[at].tolist(), t.end[at].tolist(), size.tolist())]
+        return {"lang": pa.array([t.langs[i] for i in t.lang[at]], pa.string()),
+                "word": pa.array(spelled, pa.binary()).cast(pa.string()),
+                **{f"w{k + 1}": np.where(size > k, word[at + k], np.uint64(0)).view(np.int64) for k in range(LONGEST)}, "n": n}
+
+    return rows
 
 
 def _wide(x: Column | str, digits: int) -> Column:
@@ -217,15 +222,13 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), "text").where(
         "text is not null")
-    words = _over_words(texts, _word_counts, "lang string, word string, hash long, key long, n long").groupBy(
-        "lang", "word", "hash", "key").agg(F.sum("n").alias("n")).checkpoint()
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = words.where(F.col("n") >= FEWEST).checkpoint()
-    word_map = bitmap_of(words)
-    pairs = _over_words(texts, _pair_counts(word_map), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pair_map = bitmap_of(pairs.where(F.col("n") >= FEWEST))
-    columns = ", ".join(f"w{k} long" for k in range(1, LONGEST + 1))
-    phrases = phrase_counts(_over_words(texts, _windows(word_map, pair_map), f"lang string, {columns}, n long")).checkpoint()
+    columns = [f"w{k}" for k in range(1, LONGEST + 1)]
+    schema = f"lang string, word string, {', '.join(f'{c} long' for c in columns)}, n long"
+    counts = _over_words(texts, _phrase_counts(maybe_frequent(texts, FEWEST)), schema).groupBy("lang", "word", *columns).agg(
+        F.sum("n").alias("n")).where((F.col("n") >= FEWEST) | (F.col("w1") == 0)).checkpoint()
+    totals = counts.where("w1 = 0").select("lang", "n")
+    words = counts.where("w1 != 0 and w2 = 0").select("lang", "word", F.col("w1").alias("hash"), "n")
+    phrases = counts.where("w2 != 0").select("lang", F.array_remove(F.array(*columns), 0).alias("words"), "n")
 
     # A longer phrase always at hand makes one a single word shorter so, too.
     size = F.size("words")

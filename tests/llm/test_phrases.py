@@ -67,3 +67,16 @@ def test_scores_beyond_64_bits(spark):
 def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([], "lang string, text string, words int, n int, rank int")
     assert phrases.collocations(df).collect() == []
+
+
+def test_only_frequent_phrases_leave_the_tasks(spark, monkeypatch):
+    """Text made up for the test: every pair of its 30 words is frequent, but next to no
+    longer phrase is."""
+    monkeypatch.setattr(phrases, "FEWEST", 8)
+    passes, over_words = [], phrases._over_words
+    monkeypatch.setattr(phrases, "_over_words", lambda *args: passes.append(over_words(*args)) or passes[-1])
+    rng = random.Random(5)
+    text = " ".join(f"w{rng.randrange(30)}" for _ in range(20_000))
+    found = phrases.collocations(spark.createDataFrame([("en", text)], "lang string, text string"))
+    assert found.count() > 800
+    assert passes[-1].count() < 1_500
