@@ -2,8 +2,10 @@
 
 A frequent phrase consists of two frequent phrases that are one word shorter. One pass
 over the texts for each length finds out which phrases may be frequent: it only looks at
-those whose two shorter parts may be. The last pass counts the phrases that are left,
-so what leaves the tasks is little next to the texts.
+those whose two shorter parts may be. The last pass counts the phrases that are left.
+It has one task for each slot of the cluster, which adds up its counts over all its
+texts. So what leaves the tasks grows with the number of different frequent phrases, and
+not with that number times the number of blocks of text.
 
 Which phrases may be frequent is told to the tasks by a bitmap of a fixed size, made from
 counters that phrases share by their hash. A rare phrase may be taken for a frequent one,
@@ -36,6 +38,8 @@ RANKED_PARTS = 64
 
 # Bytes of text gathered before their words are counted; a longer text stands alone.
 BLOCK_BYTES = 4 << 20
+# Bytes of counts that a task holds to add them up.
+HELD_BYTES = 64 << 20
 
 # Counters that are summed together; a place among them fits 16 bits.
 _PART_BITS = 16
@@ -118,10 +122,38 @@ def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[spots >> 3] >> (spots & 7).astype(np.uint8) & 1 > 0
 
 
-def _over_words(documents: DataFrame, rows: Callable[[Words], dict], schema: str) -> DataFrame:
-    """The rows that a function makes of each block of texts."""
+def added_up(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, with the ``n`` of those that are equal otherwise added up.
+    About ``most`` bytes are held; different rows that fill half of them are passed on,
+    and may come again."""
+
+    def sums(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        keys = [c for c in held[0].schema.names if c != "n"]
+        table = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return table.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches(max_chunksize=100_000)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > most:
+            held = sums(held)
+            size = sum(x.nbytes for x in held)
+            if size > most // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from sums(held)
+
+
+def _over_words(documents: DataFrame, rows: Callable[[Words], dict], schema: str, add_up: bool = False) -> DataFrame:
+    """The rows that a function makes of each block of texts; with ``add_up``, those of a
+    task are added up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added_up(blocks(batches), HELD_BYTES) if add_up else blocks(batches)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, langs, size = [], [], 0
             for text, lang in zip(batch["text"].cast(pa.binary()), batch["lang"]):
@@ -224,7 +256,9 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
         "text is not null")
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
     schema = f"lang string, word string, {', '.join(f'{c} long' for c in columns)}, n long"
-    counts = _over_words(texts, _phrase_counts(maybe_frequent(texts, FEWEST)), schema).groupBy("lang", "word", *columns).agg(
+    frequent = maybe_frequent(texts, FEWEST)
+    slots = documents.sparkSession.sparkContext.defaultParallelism
+    counts = _over_words(texts.coalesce(slots), _phrase_counts(frequent), schema, True).groupBy("lang", "word", *columns).agg(
         F.sum("n").alias("n")).where((F.col("n") >= FEWEST) | (F.col("w1") == 0)).checkpoint()
     totals = counts.where("w1 = 0").select("lang", "n")
     words = counts.where("w1 != 0 and w2 = 0").select("lang", "word", F.col("w1").alias("hash"), "n")

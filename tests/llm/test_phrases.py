@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from dealsift.llm import phrases
@@ -80,3 +81,30 @@ def test_only_frequent_phrases_leave_the_tasks(spark, monkeypatch):
     found = phrases.collocations(spark.createDataFrame([("en", text)], "lang string, text string"))
     assert found.count() > 800
     assert passes[-1].count() < 1_500
+
+
+def test_a_task_passes_on_each_phrase_once(spark, monkeypatch):
+    """Text made up for the test: the same few phrases in every one of many blocks."""
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 100)
+    passes, over_words = [], phrases._over_words
+    monkeypatch.setattr(phrases, "_over_words", lambda *args: passes.append(over_words(*args)) or passes[-1])
+    rows = [("en", "one two three four. five six. " * 4)] * 2_000
+    documents = spark.createDataFrame(rows, "lang string, text string").repartition(40)
+    found = phrases.collocations(documents)
+    assert sorted((r["phrase"], r["a"]) for r in found.collect()) == [("five six", 8_000), ("one two three four", 8_000)]
+    different = 1 + 6 + 4 + 2 + 1
+    assert passes[-1].count() <= different * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("most", [0, 300, 1 << 20])
+def test_adding_up_in_little_memory(most):
+    rows = [{"word": w, "w1": k, "n": n} for n in range(1, 30) for k, w in enumerate(["a", None, "b"])]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 4]) for i in range(0, len(rows), 4)]
+    totals, passed_on = Counter(), 0
+    for batch in phrases.added_up(iter(batches), most):
+        assert batch.schema == batches[0].schema
+        for row in batch.to_pylist():
+            totals[row["word"], row["w1"]] += row["n"]
+            passed_on += 1
+    assert totals == {("a", 0): 435, (None, 1): 435, ("b", 2): 435}
+    assert most == 0 or passed_on == 3
